@@ -46,6 +46,11 @@ def days_between(end: str | Column, start: str | Column) -> Column:
     return F.datediff(col(end), col(start))
 
 
+def zero_money() -> Column:
+    """0.00 as DECIMAL(18,2): the value of a money total over nothing."""
+    return F.lit(0).cast("decimal(18,2)")
+
+
 def money(c: str | Column) -> Column:
     """Money total as DECIMAL(18,2)."""
     return col(c).cast("decimal(18,2)")

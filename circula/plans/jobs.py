@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circula.operators import reports
-from circula.sources.tables import read_lending
+from circula.operators import analysis, dashboard, metrics, reports, rules
+from circula.sources.tables import read_lending, read_table
 
 
 def top_books(spark: SparkSession, location: str) -> DataFrame:
@@ -67,3 +67,117 @@ def reliable_readers(spark: SparkSession, location: str) -> DataFrame:
 
 def avg_fine_by_genre(spark: SparkSession, location: str) -> DataFrame:
     return reports.avg_fine_by_genre(read_lending(spark, location))
+
+
+# --- analysis-script metrics and dashboard measures ------------------------
+
+def overdue_pct(spark: SparkSession, location: str) -> DataFrame:
+    return metrics.overdue_pct(read_lending(spark, location))
+
+
+def mean_days_held(spark: SparkSession, location: str) -> DataFrame:
+    return metrics.mean_days_held(read_lending(spark, location))
+
+
+def top_reader_names(spark: SparkSession, location: str) -> DataFrame:
+    return metrics.top_reader_names(read_lending(spark, location))
+
+
+def unpaid_fines_by_name(spark: SparkSession, location: str) -> DataFrame:
+    return metrics.unpaid_fines_by_name(read_lending(spark, location))
+
+
+def overdue_share(spark: SparkSession, location: str) -> DataFrame:
+    return metrics.overdue_share(read_lending(spark, location))
+
+
+def dashboard_kpis(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.dashboard_kpis(read_lending(spark, location))
+
+
+def fine_totals(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.fine_totals(read_table(spark, location, "fines"))
+
+
+def genre_filtered_kpis(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.genre_filtered_kpis(read_lending(spark, location))
+
+
+# --- lending rules and wide tables -----------------------------------------
+
+def derive_due_dates(spark: SparkSession, location: str) -> DataFrame:
+    return rules.derive_due_dates(read_table(spark, location, "loans"))
+
+
+def derive_loan_status(spark: SparkSession, location: str) -> DataFrame:
+    return rules.derive_loan_status(read_table(spark, location, "loans"))
+
+
+def assess_fines(spark: SparkSession, location: str) -> DataFrame:
+    return rules.assess_fines(read_table(spark, location, "loans"))
+
+
+def returned_loans(spark: SparkSession, location: str) -> DataFrame:
+    return rules.returned_loans(read_table(spark, location, "loans"))
+
+
+def loans_full(spark: SparkSession, location: str) -> DataFrame:
+    return rules.loans_full(read_lending(spark, location))
+
+
+def fines_full(spark: SparkSession, location: str) -> DataFrame:
+    return rules.fines_full(read_lending(spark, location))
+
+
+# --- further analyses ------------------------------------------------------
+
+def monthly_overdue_rate(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.monthly_overdue_rate(read_lending(spark, location))
+
+
+def monthly_fines_issued(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.monthly_fines_issued(read_table(spark, location, "fines"))
+
+
+def reader_account_summary(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.reader_account_summary(read_lending(spark, location))
+
+
+def book_circulation_summary(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.book_circulation_summary(read_lending(spark, location))
+
+
+def author_popularity(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.author_popularity(read_lending(spark, location))
+
+
+def current_overdue_loans(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.current_overdue_loans(read_table(spark, location, "loans"))
+
+
+def namesake_readers(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.namesake_readers(read_lending(spark, location))
+
+
+def shared_titles(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.shared_titles(read_lending(spark, location))
+
+
+def publisher_loan_counts(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.publisher_loan_counts(read_lending(spark, location))
+
+
+def monthly_loans_by_genre(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.monthly_loans_by_genre(read_lending(spark, location))
+
+
+def top_books_by_genre(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.top_books_by_genre(read_lending(spark, location))
+
+
+def top_reader_names_by_genre(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.top_reader_names_by_genre(read_lending(spark, location))
+
+
+def reconcile_fines(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.reconcile_fines(read_lending(spark, location))
