@@ -1,16 +1,22 @@
 """Runnable jobs: one function of (spark, location) per lending query.
 
-`location` is the folder holding the seven lending tables as Parquet. Each
-job reads what it needs lazily and returns a DataFrame; nothing runs until
-the caller collects or writes the result.
+`location` is the folder holding the seven lending tables as Parquet. Query
+jobs read what they need lazily and return a DataFrame; nothing runs until
+the caller collects or writes the result. Jobs that write (tables, CSV
+datasets, streaming sinks) do so when called, into a fresh folder under the
+session's shared checkpoint folder, and return a summary or what they wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circula.operators import analysis, dashboard, metrics, reports, rules
-from circula.sources.tables import read_lending, read_table
+from circula.operators import analysis, dashboard, integrity, metrics, reports, rules
+from circula.plans import maintain, publish
+from circula.schema import TABLES
+from circula.session import run_dir
+from circula.sources.tables import read_lending, read_table, table_path
+from circula.streaming import lending as streaming
 
 
 def top_books(spark: SparkSession, location: str) -> DataFrame:
@@ -181,3 +187,113 @@ def top_reader_names_by_genre(spark: SparkSession, location: str) -> DataFrame:
 
 def reconcile_fines(spark: SparkSession, location: str) -> DataFrame:
     return analysis.reconcile_fines(read_lending(spark, location))
+
+
+# --- integrity -------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.check_not_null(read_lending(spark, location))
+
+
+def check_unique_keys(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.check_unique_keys(read_lending(spark, location))
+
+
+def check_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.check_foreign_keys(read_lending(spark, location))
+
+
+def check_status_domain(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.check_status_domain(read_table(spark, location, "loans"))
+
+
+def check_type_bounds(spark: SparkSession, location: str) -> DataFrame:
+    return integrity.check_type_bounds(read_lending(spark, location))
+
+
+def integrity_report(spark: SparkSession, location: str) -> DataFrame:
+    """The full report, saved as a catalog table in this run's folder."""
+    report = integrity.integrity_report(read_lending(spark, location))
+    return publish.save_table(report, "integrity_report", run_dir(spark, "integrity_report"))
+
+
+def quarantine_invalid_rows(spark: SparkSession, location: str) -> DataFrame:
+    """Writes each table split into clean and quarantined rows; returns the tags."""
+    lib = read_lending(spark, location)
+    out = run_dir(spark, "quarantine")
+    for t in TABLES:
+        integrity.split_clean_and_quarantined(lib, t).write.mode("overwrite").partitionBy("quality") \
+            .parquet(f"{out}/{t}")
+    tags = [integrity.quarantine_tags(spark.read.parquet(f"{out}/{t}").where("quality = 'quarantine'"), t)
+            for t in TABLES]
+    result = tags[0]
+    for t in tags[1:]:
+        result = result.unionByName(t)
+    return result
+
+
+# --- tables, loads and maintenance -----------------------------------------
+
+def read_lending_tables(spark: SparkSession, location: str) -> DataFrame:
+    return maintain.read_lending_tables(spark, location)
+
+
+def dedupe_lending_tables(spark: SparkSession, location: str) -> DataFrame:
+    return maintain.dedupe_lending_tables(read_lending(spark, location), run_dir(spark, "dedupe"))
+
+
+def bucket_loans_by_reader(spark: SparkSession, location: str) -> DataFrame:
+    return maintain.bucket_lending_tables(read_lending(spark, location), run_dir(spark, "bucketed"))
+
+
+def load_lending_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Validate the tables at `location` as one batch and load them into an empty store."""
+    return maintain.load_lending_tables(read_lending(spark, location), run_dir(spark, "store"), "initial")
+
+
+def refresh_loan_status(spark: SparkSession, location: str) -> DataFrame:
+    """Refresh statuses as of the reporting day into a new version of the loans table."""
+    return maintain.refresh_loan_status(
+        spark, run_dir(spark, "loans_versions"), seed=table_path(location, "loans")
+    )
+
+
+def sql_report_suite(spark: SparkSession, location: str) -> DataFrame:
+    return publish.sql_report_suite(read_lending(spark, location), run_dir(spark, "reports"))
+
+
+def export_csv_dataset(spark: SparkSession, location: str) -> DataFrame:
+    """Export the top titles as a BI CSV dataset and return the rows read back."""
+    top = reports.top_books(read_lending(spark, location))
+    return publish.export_dataset(top, f"{run_dir(spark, 'csv')}/top_books", single_file=True)
+
+
+def export_bi_bundle(spark: SparkSession, location: str) -> DataFrame:
+    return publish.export_bi_bundle(read_lending(spark, location), run_dir(spark, "bi_bundle"))
+
+
+# --- streaming -------------------------------------------------------------
+
+def stream_monthly_loans(spark: SparkSession, location: str) -> DataFrame:
+    d = run_dir(spark, "stream_monthly_loans")
+    loans = streaming.stream_table(spark, table_path(location, "loans"), "loans")
+    return streaming.run_monthly_loans(loans, f"{d}/sink", f"{d}/checkpoint")
+
+
+def stream_assess_fines(spark: SparkSession, location: str) -> DataFrame:
+    d = run_dir(spark, "stream_assess_fines")
+    loans = streaming.stream_table(spark, table_path(location, "loans"), "loans")
+    return streaming.run_assess_fines(loans, f"{d}/sink", f"{d}/checkpoint")
+
+
+def stream_dedupe_loans(spark: SparkSession, location: str) -> DataFrame:
+    d = run_dir(spark, "stream_dedupe_loans")
+    loans = streaming.stream_table(spark, table_path(location, "loans"), "loans")
+    return streaming.run_dedupe_loans(loans, f"{d}/sink", f"{d}/checkpoint")
+
+
+def stream_dashboard_kpis(spark: SparkSession, location: str) -> DataFrame:
+    d = run_dir(spark, "stream_dashboard_kpis")
+    loans = streaming.stream_table(spark, table_path(location, "loans"), "loans")
+    fines = streaming.stream_table(spark, table_path(location, "fines"), "fines")
+    return streaming.run_dashboard_kpis(loans, fines, f"{d}/sink", f"{d}/checkpoint")
