@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row count up to which a dimension table is broadcast to every executor.
-BROADCAST_MAX_ROWS = 100_000
+# Estimated size up to which a join side is broadcast to every executor.
+BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
 
 def col(c: str | Column) -> Column:
@@ -104,13 +104,22 @@ def pct_half_even(part: Column, whole: Column, scale: int) -> Column:
     return ratio_half_even(part * 100, whole, scale)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a dimension for broadcast after checking that it really is small.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of a plan, from file sizes and statistics.
 
-    Counts the rows (a cheap job for a dimension) and only hints a broadcast
-    when the count is within `max_rows`; a larger table keeps the shuffle join
-    that Catalyst and AQE would pick anyway.
+    Costs no job. For scans, filters, projections and aggregates over them
+    the estimate is not below the true size of the result.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark a side of a join for broadcast only after checking its size.
+
+    Uses the optimizer's size estimate (no job runs); a side above `max_bytes`
+    keeps the shuffle join that Catalyst and adaptive execution pick.
+    """
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df

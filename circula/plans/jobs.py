@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circula.operators import analysis, dashboard, integrity, metrics, reports, rules
+from circula.operators import analysis, approx, dashboard, integrity, metrics, reports, rules
 from circula.plans import maintain, publish
 from circula.schema import TABLES
 from circula.session import run_dir
@@ -297,3 +297,13 @@ def stream_dashboard_kpis(spark: SparkSession, location: str) -> DataFrame:
     loans = streaming.stream_table(spark, table_path(location, "loans"), "loans")
     fines = streaming.stream_table(spark, table_path(location, "fines"), "fines")
     return streaming.run_dashboard_kpis(loans, fines, f"{d}/sink", f"{d}/checkpoint")
+
+
+# --- estimates -------------------------------------------------------------
+
+def approx_top_books(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_top_books(read_lending(spark, location))
+
+
+def approx_monthly_active_readers(spark: SparkSession, location: str) -> DataFrame:
+    return approx.approx_monthly_active_readers(read_table(spark, location, "loans"))
