@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from circula.operators import analysis, approx, dashboard, integrity, metrics, reports, rules
+from circula.operators import analysis, approx, dashboard, integrity, late_returns, metrics, reports, rules
 from circula.plans import maintain, publish
 from circula.schema import TABLES
 from circula.session import run_dir
@@ -307,3 +307,7 @@ def approx_top_books(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_monthly_active_readers(spark: SparkSession, location: str) -> DataFrame:
     return approx.approx_monthly_active_readers(read_table(spark, location, "loans"))
+
+
+def predict_late_return(spark: SparkSession, location: str) -> DataFrame:
+    return late_returns.predict_late_return(read_lending(spark, location))
