@@ -30,6 +30,7 @@ from circula.schema import (
     UNIQUE,
     column_names,
 )
+from circula.operators.joins import skew_safe_join
 from circula.sources.tables import Lending
 
 REPORT_COLUMNS = ("table_name", "rule", "column_name", "violations")
@@ -157,9 +158,10 @@ def _tag(condition: Column, rule: str, column: str) -> Column:
 def tag_rows(lib: Lending, table: str) -> DataFrame:
     """Every stored row of a table with `tags`: the rules it breaks (empty if none).
 
-    Key rules join the rows to small per-value sets (repeated keys, orphan
+    Key rules join the rows to per-value sets (repeated keys, orphan
     references), each built by an aggregate, so no raw row is matched against
-    another raw row.
+    another raw row; references to the heaviest parents (a group card) take a
+    broadcast path instead of one shuffle task.
     """
     df = lib.table(table)
     tags: list[Column] = [_tag(not_null_violation(c), "not_null", c) for c in REQUIRED[table]]
@@ -178,7 +180,7 @@ def tag_rows(lib: Lending, table: str) -> DataFrame:
             continue
         flag = f"_orphan_{fk}"
         orphans = orphan_values(lib.table(child), fk, lib.table(parent), pk).select(fk, F.lit(True).alias(flag))
-        df = df.join(orphans, fk, "left")
+        df = skew_safe_join(df, orphans, fk, "left")
         tags.append(_tag(F.coalesce(F.col(flag), F.lit(False)), "foreign_key", fk))
     if table == "loans":
         tags.append(_tag(status_violation(), "status_domain", "status"))

@@ -1,0 +1,55 @@
+"""Joins of a large fact table to a dimension keyed by one column, safe under skew.
+
+A shuffle join sends every row of a key to one task, so a key holding a third
+of all rows (a group card that borrows for a whole class) would make one task
+hold a third of the data. Here the heaviest keys are found first: the top
+`max_hot` keys by row count, taken with a distributed top-k, so at most
+`max_hot` rows reach the driver. Fact rows of those keys join a broadcast of
+the matching dimension rows (at most `max_hot` rows, since the dimension has
+one row per key) where they already are, with no shuffle; all other rows take
+the ordinary shuffle join. Adaptive execution still splits any remaining
+skewed partitions of the shuffle side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Keys at most handled through the broadcast path.
+MAX_HOT_KEYS = 32
+# A key is hot when it holds at least this many rows.
+HOT_KEY_ROWS = 100_000
+
+
+def hot_keys(fact: DataFrame, key: str, max_hot: int = MAX_HOT_KEYS, min_rows: int = HOT_KEY_ROWS) -> list:
+    """The keys of `fact` holding at least `min_rows` rows, heaviest first (at most max_hot)."""
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+    top = counts.where(F.col("n") >= min_rows).orderBy(F.desc("n")).limit(max_hot).collect()
+    return [r[key] for r in top]
+
+
+def skew_safe_join(
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "left",
+    hot: list | None = None,
+    max_hot: int = MAX_HOT_KEYS,
+    min_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """fact.join(dim, key, how) with the heaviest keys split off to a broadcast join.
+
+    `dim` must hold at most one row per key (a deduplicated dimension), which
+    bounds the broadcast side by the number of hot keys. `how` is 'inner' or
+    'left' (fact rows are kept).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_safe_join keeps fact rows: use 'inner' or 'left'")
+    hot = hot_keys(fact, key, max_hot, min_rows) if hot is None else hot
+    if not hot:
+        return fact.join(dim, key, how)
+    is_hot = F.col(key).isin(hot)
+    hot_part = fact.where(is_hot).join(F.broadcast(dim.where(is_hot)), key, how)
+    cold_part = fact.where(~is_hot | F.col(key).isNull()).join(dim.where(~is_hot), key, how)
+    return hot_part.unionByName(cold_part)

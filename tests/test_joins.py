@@ -1,0 +1,33 @@
+"""The skew-safe join against a plain join, with hot keys, NULL keys and missing parents."""
+
+from __future__ import annotations
+
+from pyspark.sql import functions as F
+
+from circula.operators import rules
+from circula.operators.joins import hot_keys, skew_safe_join
+from circula.sources.tables import read_lending
+from tests.conftest import assert_same, data_dir, duck_for
+
+
+def test_split_join_equals_plain_join(spark):
+    # Made-up rows: key 1 holds most rows, key 7 has no dimension row, some keys are NULL.
+    fact = spark.range(5000).select(
+        F.when(F.col("id") % 10 < 6, F.lit(1)).when(F.col("id") % 97 == 0, F.lit(None))
+        .otherwise(F.col("id") % 13).cast("long").alias("k"),
+        F.col("id").alias("v"),
+    )
+    dim = spark.createDataFrame([(k, f"name {k}") for k in range(13) if k != 7], "k long, name string")
+    assert hot_keys(fact, "k", max_hot=4, min_rows=1000) == [1]
+    for how in ("left", "inner"):
+        got = skew_safe_join(fact, dim, "k", how, max_hot=4, min_rows=1000)
+        key = lambda r: tuple((x is None, str(x)) for x in r)
+        assert sorted(got.collect(), key=key) == sorted(fact.join(dim, "k", how).collect(), key=key)
+
+
+def test_wide_tables_with_hot_readers(spark):
+    location = data_dir("odd")
+    lib = read_lending(spark, location)
+    con = duck_for(location)
+    assert_same(rules.loans_full(lib, min_hot_rows=500), con, rules.LOANS_FULL_SQL, ordered=False)
+    assert_same(rules.fines_full(lib, min_hot_rows=100), con, rules.FINES_FULL_SQL, ordered=False)
