@@ -31,6 +31,7 @@ from circula.functions.columns import (
     pct_half_up,
     ratio_half_up,
 )
+from circula.operators.joins import HOT_KEY_ROWS, skew_safe_join
 from circula.schema import AS_OF
 from circula.sources.tables import Lending
 
@@ -286,7 +287,7 @@ ORDER BY books_count DESC, p.publisher_name
 
 # --- monthly_reader_rank ---------------------------------------------------
 
-def monthly_reader_rank(lib: Lending) -> DataFrame:
+def monthly_reader_rank(lib: Lending, min_hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Rank every active reader within each month; ties share a rank, then gaps.
 
     The rank of a count c is 1 + the number of readers with a count above c,
@@ -305,17 +306,23 @@ def monthly_reader_rank(lib: Lending) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     ranks = hist.select(
-        "loan_month",
-        "loans_in_month",
+        rank_key().alias("rank_key"),
         (F.coalesce(F.sum("readers_at").over(above), F.lit(0)) + 1).cast("int").alias("rank_in_month"),
     )
+    # Most readers of a month share the smallest counts, so those (month, count)
+    # keys are hot: they join through a broadcast instead of one shuffle task.
     return (
-        per.join(ranks, ["loan_month", "loans_in_month"])
+        skew_safe_join(per.withColumn("rank_key", rank_key()), ranks, "rank_key", "inner", min_rows=min_hot_rows)
         .select("reader_name", "loan_month", "loans_in_month", "rank_in_month")
         .orderBy("loan_month", "rank_in_month")
     )
 
 
+def rank_key() -> F.Column:
+    """One join key for a (month, count) pair."""
+    return F.concat_ws("|", F.col("loan_month"), F.col("loans_in_month").cast("string"))
+
+
 MONTHLY_READER_RANK_SQL = """
 WITH l AS (SELECT DISTINCT * FROM loans), r AS (SELECT DISTINCT * FROM readers),
 m AS (SELECT r.reader_id, r.first_name || ' ' || r.last_name AS reader_name,

@@ -43,9 +43,7 @@ def export_bi_bundle(lib: Lending, out_dir: str) -> DataFrame:
     spark = lib.loans.sparkSession
     rows = []
     for name, build, bounded in BI_BUNDLE:
-        df = build(lib)
-        back = export_dataset(df, f"{out_dir}/{name}", single_file=bounded)
-        rows.append((name, back.count()))
+        rows.append((name, export_csv(build(lib), f"{out_dir}/{name}", single_file=bounded)))
     return _summary(spark, rows, "dataset", "row_count")
 
 

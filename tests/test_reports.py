@@ -33,3 +33,9 @@ def test_report_matches_sql(spark, scale, name, sql, ordered):
     lib = read_lending(spark, location)
     df = getattr(reports, name)(lib)
     assert_same(df, duck_for(location), sql, ordered=ordered)
+
+
+def test_reader_rank_with_hot_counts(spark):
+    location = data_dir("odd")
+    df = reports.monthly_reader_rank(read_lending(spark, location), min_hot_rows=50)
+    assert_same(df, duck_for(location), reports.MONTHLY_READER_RANK_SQL, ordered=False)
