@@ -32,8 +32,12 @@ def month_of(d: str | Column) -> Column:
 
 
 def is_returned(status: str | Column = "status") -> Column:
-    """True only for the exact status text 'returned'; NULL status is false."""
-    return F.coalesce(col(status) == F.lit("returned"), F.lit(False))
+    """True only for the exact status text 'returned'.
+
+    A NULL status gives NULL, which filters and count_if treat as false; the
+    plain comparison is pushed down to the Parquet scan.
+    """
+    return col(status) == F.lit("returned")
 
 
 def is_late(return_date: str | Column = "return_date", due_date: str | Column = "due_date") -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from circula.operators import metrics, reports, rules
 from circula.schema import AS_OF
 from circula.sources.csv import export_csv, read_csv_dataset
-from circula.sources.tables import Lending
+from circula.sources.tables import Lending, materialize_distinct
 
 # The six datasets of the BI bundle: (name, builder, bounded size).
 # Bounded results go out as one file; results that grow with the data keep
@@ -39,11 +39,17 @@ def export_dataset(df: DataFrame, path: str, single_file: bool = False) -> DataF
 
 
 def export_bi_bundle(lib: Lending, out_dir: str) -> DataFrame:
-    """Write the six BI datasets as CSV folders under `out_dir`; dataset, row_count."""
+    """Write the six BI datasets as CSV folders under `out_dir`; dataset, row_count.
+
+    The tables are deduplicated once into `out_dir/_distinct` and all six
+    datasets are built from that copy.
+    """
     spark = lib.loans.sparkSession
+    lib = materialize_distinct(lib, f"{out_dir}/_distinct")
     rows = []
     for name, build, bounded in BI_BUNDLE:
-        rows.append((name, export_csv(build(lib), f"{out_dir}/{name}", single_file=bounded)))
+        # Data lines are counted on the written files, read back in parallel per part file.
+        rows.append((name, export_dataset(build(lib), f"{out_dir}/{name}", single_file=bounded).count()))
     return _summary(spark, rows, "dataset", "row_count")
 
 
@@ -61,8 +67,13 @@ SQL_REPORTS = (
 
 
 def sql_report_suite(lib: Lending, out_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Run the fourteen reports, save each as a table named after it; report, row_count."""
+    """Run the fourteen reports, save each as a table named after it; report, row_count.
+
+    The tables are deduplicated once into `out_dir/_distinct` and every
+    report reads that copy.
+    """
     spark = lib.loans.sparkSession
+    lib = materialize_distinct(lib, f"{out_dir}/_distinct")
     rows = []
     for name in SQL_REPORTS:
         build = getattr(reports, name)

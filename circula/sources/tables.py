@@ -40,7 +40,11 @@ def distinct_rows(df: DataFrame, table: str, *columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Lending:
-    """The seven lending tables, as lazily read DataFrames."""
+    """The seven lending tables, as lazily read DataFrames.
+
+    `deduplicated` marks tables already written without repeated rows (see
+    `materialize_distinct`); distinct rows are then a plain projection.
+    """
 
     authors: DataFrame
     genres: DataFrame
@@ -49,18 +53,39 @@ class Lending:
     readers: DataFrame
     loans: DataFrame
     fines: DataFrame
+    deduplicated: bool = False
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def distinct(self, name: str, *columns: str) -> DataFrame:
         """Distinct rows of one table, narrowed to its key and `columns`."""
+        if self.deduplicated:
+            key = KEYS[name]
+            return self.table(name).select(key, *[c for c in columns if c != key])
         return distinct_rows(self.table(name), name, *columns)
 
+    def rows(self, name: str) -> DataFrame:
+        """Distinct whole rows of one table."""
+        return self.table(name) if self.deduplicated else self.table(name).distinct()
+
     def replace(self, **tables: DataFrame) -> Lending:
-        return Lending(**{t: tables.get(t, self.table(t)) for t in TABLES})
+        return Lending(**{t: tables.get(t, self.table(t)) for t in TABLES}, deduplicated=self.deduplicated)
 
 
-def read_lending(spark: SparkSession, location: str) -> Lending:
+def read_lending(spark: SparkSession, location: str, deduplicated: bool = False) -> Lending:
     """Read all seven lending tables from a location."""
-    return Lending(**{t: read_table(spark, location, t) for t in TABLES})
+    return Lending(**{t: read_table(spark, location, t) for t in TABLES}, deduplicated=deduplicated)
+
+
+def materialize_distinct(lib: Lending, out_dir: str) -> Lending:
+    """Write each table's distinct rows under `out_dir` once and read them back.
+
+    Jobs that run many reports over the same tables deduplicate once instead
+    of once per report; the written tables also cut the lineage, so a lost
+    executor never forces the deduplication to run again.
+    """
+    spark = lib.loans.sparkSession
+    for t in TABLES:
+        lib.rows(t).write.mode("overwrite").parquet(table_path(out_dir, t))
+    return read_lending(spark, out_dir, deduplicated=True)

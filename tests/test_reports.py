@@ -39,3 +39,14 @@ def test_reader_rank_with_hot_counts(spark):
     location = data_dir("odd")
     df = reports.monthly_reader_rank(read_lending(spark, location), min_hot_rows=50)
     assert_same(df, duck_for(location), reports.MONTHLY_READER_RANK_SQL, ordered=False)
+
+
+def test_reports_on_materialized_distinct_tables(spark, tmp_path):
+    from circula.sources.tables import materialize_distinct
+
+    location = data_dir("odd")
+    lib = materialize_distinct(read_lending(spark, location), str(tmp_path / "distinct"))
+    assert lib.deduplicated
+    con = duck_for(location)
+    for name, sql, ordered in CASES:
+        assert_same(getattr(reports, name)(lib), con, sql, ordered=ordered)
