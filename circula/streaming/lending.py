@@ -67,16 +67,28 @@ def _epoch_writer(sink: str):
     return write
 
 
-def _latest_per_key(spark: SparkSession, sink: str, key: str | None, schema: str) -> DataFrame:
-    """For each key, the row of the newest epoch that emitted it."""
+def _latest_per_key(spark: SparkSession, sink: str, key: str, schema: str) -> DataFrame:
+    """For each key, the row of the newest epoch that emitted it (update-mode sinks).
+
+    The window is partitioned by the key, so each key's epochs meet in one
+    task, never the whole sink.
+    """
     empty = spark.createDataFrame([], schema)
     if not storage.exists(spark, sink):
         return empty
     rows = spark.read.parquet(sink)
-    w = Window.partitionBy(key) if key else Window.partitionBy()
-    newest = F.max("epoch").over(w)
-    cols = empty.columns
-    return rows.withColumn("_newest", newest).where(F.col("epoch") == F.col("_newest")).select(*cols)
+    newest = F.max("epoch").over(Window.partitionBy(key))
+    return rows.withColumn("_newest", newest).where(F.col("epoch") == F.col("_newest")).select(*empty.columns)
+
+
+def _newest_epoch(spark: SparkSession, sink: str, schema: str) -> DataFrame:
+    """The newest epoch's output of a complete-mode sink: the whole current answer."""
+    empty = spark.createDataFrame([], schema)
+    epochs = [d for d in storage.list_dirs(spark, sink) if d.startswith("epoch=")]
+    if not epochs:
+        return empty
+    newest = spark.read.parquet(f"{sink}/{max(epochs)}")
+    return newest.select(*[F.col(f.name).cast(f.dataType) for f in empty.schema.fields])
 
 
 # --- monthly loans ---------------------------------------------------------
@@ -166,7 +178,7 @@ def run_dashboard_kpis(loans: DataFrame, fines: DataFrame, sink: str, checkpoint
         .option("checkpointLocation", checkpoint).foreachBatch(_epoch_writer(sink))
     )
     _run(writer)
-    latest = _latest_per_key(loans.sparkSession, sink, None, "total_loans bigint, unpaid_amount decimal(38,2)")
+    latest = _newest_epoch(loans.sparkSession, sink, "total_loans bigint, unpaid_amount decimal(38,2)")
     return latest.groupBy().agg(
         F.coalesce(F.max("total_loans"), F.lit(0)).cast("long").alias("total_loans"),
         F.coalesce(F.max("unpaid_amount"), zero_money()).cast("decimal(18,2)").alias("unpaid_amount"),
