@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from circula.functions.columns import broadcast_if_small, days_between, full_name, is_late, is_returned, month_of
 from circula.functions.columns import pct_half_up, zero_money
-from circula.operators.reports import genre_names, loans_per_book, reader_names
+from circula.operators.reports import genre_names, loans_per_book, reader_names, tenure_segment
 from circula.operators.rules import assess_fines
 from circula.schema import AS_OF
 from circula.sources.tables import Lending
@@ -421,3 +421,113 @@ j AS (SELECT coalesce(e.loan_id, s.loan_id) AS loan_id, e.expected_amount, s.sto
       FROM e FULL OUTER JOIN s ON e.loan_id = s.loan_id)
 SELECT * FROM j WHERE issue IS NOT NULL
 """
+
+
+# --- late returns by genre and by tenure, unpaid fines by age ---------------
+
+def _returned_per(lib: Lending, key: str) -> DataFrame:
+    """key, returned_total, overdue_count over distinct returned loans."""
+    return (
+        lib.distinct("loans", key, "status", "return_date", "due_date")
+        .where(is_returned())
+        .groupBy(key)
+        .agg(F.count("*").alias("returned_total"), F.count_if(is_late()).alias("overdue_count"))
+    )
+
+
+def _with_pct(df: DataFrame, group: str) -> DataFrame:
+    return df.select(
+        group,
+        F.col("returned_total").cast("long").alias("returned_total"),
+        F.col("overdue_count").cast("long").alias("overdue_count"),
+        pct_half_up(F.col("overdue_count"), F.col("returned_total")).alias("overdue_pct"),
+    ).orderBy(F.desc("overdue_pct"), F.asc(group))
+
+
+def overdue_rate_by_genre(lib: Lending) -> DataFrame:
+    """Late-return share of returned loans per genre name, highest share first."""
+    per_genre = (
+        _returned_per(lib, "book_id")
+        .join(book_genres(lib), "book_id")
+        .groupBy("genre_name")
+        .agg(F.sum("returned_total").alias("returned_total"), F.sum("overdue_count").alias("overdue_count"))
+    )
+    return _with_pct(per_genre, "genre_name")
+
+
+OVERDUE_RATE_BY_GENRE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM loans WHERE status = 'returned'), b AS (SELECT DISTINCT * FROM books),
+     g AS (SELECT DISTINCT * FROM genres),
+c AS (SELECT g.genre_name, count(*)::BIGINT AS bt,
+             (count(*) FILTER (WHERE l.return_date > l.due_date))::BIGINT AS a
+      FROM l JOIN b ON l.book_id = b.book_id JOIN g ON b.genre_id = g.genre_id GROUP BY 1)
+SELECT genre_name, bt AS returned_total, a AS overdue_count,
+       (((20000 * a + bt) // (2 * bt))::DECIMAL(38,0) / 100)::DECIMAL(5,2) AS overdue_pct
+FROM c ORDER BY overdue_pct DESC, genre_name
+"""
+
+
+def overdue_rate_by_tenure(lib: Lending, as_of: dt.date = AS_OF) -> DataFrame:
+    """Late-return share of returned loans per reader tenure band as of a day."""
+    readers = lib.distinct("readers", "registration_date").select(
+        "reader_id",
+        tenure_segment(days_between(F.lit(as_of), "registration_date")).alias("registration_segment"),
+    )
+    per_band = (
+        _returned_per(lib, "reader_id")
+        .join(readers, "reader_id")
+        .groupBy("registration_segment")
+        .agg(F.sum("returned_total").alias("returned_total"), F.sum("overdue_count").alias("overdue_count"))
+    )
+    return _with_pct(per_band, "registration_segment")
+
+
+OVERDUE_RATE_BY_TENURE_SQL = """
+WITH l AS (SELECT DISTINCT * FROM loans WHERE status = 'returned'), r AS (SELECT DISTINCT * FROM readers),
+s AS (SELECT reader_id, CASE WHEN DATE '2026-08-05' - registration_date < 180 THEN 'до 6 мес'
+                             WHEN DATE '2026-08-05' - registration_date < 365 THEN '6-12 мес'
+                             WHEN DATE '2026-08-05' - registration_date < 730 THEN '1-2 года'
+                             ELSE 'более 2 лет' END AS registration_segment FROM r),
+c AS (SELECT s.registration_segment, count(*)::BIGINT AS bt,
+             (count(*) FILTER (WHERE l.return_date > l.due_date))::BIGINT AS a
+      FROM l JOIN s ON l.reader_id = s.reader_id GROUP BY 1)
+SELECT registration_segment, bt AS returned_total, a AS overdue_count,
+       (((20000 * a + bt) // (2 * bt))::DECIMAL(38,0) / 100)::DECIMAL(5,2) AS overdue_pct
+FROM c ORDER BY overdue_pct DESC, registration_segment
+"""
+
+# Age bands of unpaid fines in days since issue, and the band of a fine with no issue date.
+FINE_AGE_BANDS = ((30, "до 30 дней"), (90, "30-89 дней"), (180, "90-179 дней"))
+FINE_AGE_OLDEST = "180 дней и больше"
+FINE_AGE_UNKNOWN = "без даты"
+
+
+def unpaid_fines_aging(fines: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Unpaid fines by age band as of a day: how many and how much (oldest debt last)."""
+    days = days_between(F.lit(as_of), "issued_date")
+    band = F.when(F.col("issued_date").isNull(), F.lit(FINE_AGE_UNKNOWN))
+    order = F.when(F.col("issued_date").isNull(), F.lit(len(FINE_AGE_BANDS) + 1))
+    for i, (limit, label) in enumerate(FINE_AGE_BANDS):
+        band = band.when(days < limit, F.lit(label))
+        order = order.when(days < limit, F.lit(i))
+    band, order = band.otherwise(F.lit(FINE_AGE_OLDEST)), order.otherwise(F.lit(len(FINE_AGE_BANDS)))
+    return (
+        fines.select("fine_id", "amount", "issued_date", "paid").distinct()
+        .where(F.col("paid") == F.lit(False))
+        .groupBy(order.alias("band_order"), band.alias("age_band"))
+        .agg(F.count("*").alias("fines_count"), F.sum("amount").cast("decimal(18,2)").alias("unpaid_amount"))
+        .orderBy("band_order")
+        .select("age_band", "fines_count", "unpaid_amount")
+    )
+
+
+UNPAID_FINES_AGING_SQL = """
+WITH f AS (SELECT DISTINCT * FROM fines WHERE paid = false),
+b AS (SELECT amount,
+             CASE WHEN issued_date IS NULL THEN 4 WHEN DATE '2026-08-05' - issued_date < 30 THEN 0
+                  WHEN DATE '2026-08-05' - issued_date < 90 THEN 1 WHEN DATE '2026-08-05' - issued_date < 180 THEN 2
+                  ELSE 3 END AS band_order FROM f)
+SELECT (['до 30 дней', '30-89 дней', '90-179 дней', '180 дней и больше', 'без даты'])[band_order + 1] AS age_band,
+       count(*)::BIGINT AS fines_count, sum(amount)::DECIMAL(18,2) AS unpaid_amount
+FROM b GROUP BY band_order ORDER BY band_order
+"""

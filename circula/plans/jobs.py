@@ -311,3 +311,15 @@ def approx_monthly_active_readers(spark: SparkSession, location: str) -> DataFra
 
 def predict_late_return(spark: SparkSession, location: str) -> DataFrame:
     return late_returns.predict_late_return(read_lending(spark, location))
+
+
+def overdue_rate_by_genre(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.overdue_rate_by_genre(read_lending(spark, location))
+
+
+def overdue_rate_by_tenure(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.overdue_rate_by_tenure(read_lending(spark, location))
+
+
+def unpaid_fines_aging(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.unpaid_fines_aging(read_table(spark, location, "fines"))

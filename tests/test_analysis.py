@@ -38,6 +38,9 @@ CASES = [
     ("top_books_by_genre", analysis.top_books_by_genre, analysis.TOP_BOOKS_BY_GENRE_SQL, True),
     ("top_reader_names_by_genre", analysis.top_reader_names_by_genre, analysis.TOP_READER_NAMES_BY_GENRE_SQL, True),
     ("reconcile_fines", analysis.reconcile_fines, analysis.RECONCILE_FINES_SQL, False),
+    ("overdue_rate_by_genre", analysis.overdue_rate_by_genre, analysis.OVERDUE_RATE_BY_GENRE_SQL, True),
+    ("overdue_rate_by_tenure", analysis.overdue_rate_by_tenure, analysis.OVERDUE_RATE_BY_TENURE_SQL, True),
+    ("unpaid_fines_aging", lambda lib: analysis.unpaid_fines_aging(lib.fines), analysis.UNPAID_FINES_AGING_SQL, True),
 ]
 
 
