@@ -58,6 +58,28 @@ def read_lending_tables(spark: SparkSession, location: str) -> DataFrame:
     return out
 
 
+# --- creating the tables ---------------------------------------------------
+
+def create_tables(spark: SparkSession, location: str, database: str | None = None) -> list[str]:
+    """Declare the seven lending tables as empty Parquet catalog tables at `location`.
+
+    Each table gets its declared schema and lives in `<location>/<table>.parquet`,
+    the layout every job reads. Returns the table names.
+    """
+    prefix = f"{database}." if database else ""
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = []
+    for t in TABLES:
+        # An empty typed Parquet folder, unless the table already holds data.
+        spark.createDataFrame([], SCHEMAS[t]).write.mode("ignore").parquet(table_path(location, t))
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[t].fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {prefix}{t} ({cols}) USING parquet "
+                  f"LOCATION '{table_path(location, t)}'")
+        names.append(prefix + t)
+    return names
+
+
 # --- deduplication ---------------------------------------------------------
 
 def dedupe_lending_tables(lib: Lending, out_dir: str) -> DataFrame:

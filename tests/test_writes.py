@@ -159,3 +159,15 @@ def test_bucketed_copy_groups_like_loans(spark, tmp_path):
     plan = grouped._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
     assert sorted(grouped.collect()) == sorted(lib.loans.groupBy("reader_id").count().collect())
+
+
+def test_create_tables_then_load(spark, tmp_path):
+    loc = str(tmp_path / "lib")
+    names = maintain.create_tables(spark, loc)
+    assert names == list(TABLES)
+    for t in TABLES:
+        assert spark.table(t).schema == SCHEMAS[t] and spark.table(t).count() == 0
+    gen = generate_lending(spark, scale=1.0)
+    gen["genres"].write.mode("append").insertInto("genres")
+    assert {r.genre_name for r in read_lending(spark, loc).genres.collect()} == {
+        r.genre_name for r in gen["genres"].collect()}
