@@ -10,6 +10,7 @@ session's shared checkpoint folder, and return a summary or what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from circula.operators import analysis, approx, dashboard, integrity, late_returns, metrics, reports, rules
 from circula.plans import maintain, publish
@@ -120,7 +121,16 @@ def derive_loan_status(spark: SparkSession, location: str) -> DataFrame:
 
 
 def assess_fines(spark: SparkSession, location: str) -> DataFrame:
-    return rules.assess_fines(read_table(spark, location, "loans"))
+    """Assess fines for late returns and append them, with new ids, to a fines table.
+
+    The appended batch goes to this run's folder; ids continue after the
+    largest stored fine id. Returns loan_id, amount, issued_date.
+    """
+    assessed = rules.assess_fines(read_table(spark, location, "loans"))
+    appended = maintain.append_assessed_fines(
+        read_table(spark, location, "fines"), assessed, f"{run_dir(spark, 'fines')}/fines", "assessed"
+    )
+    return appended.select("loan_id", F.col("amount").cast("decimal(18,2)").alias("amount"), "issued_date")
 
 
 def returned_loans(spark: SparkSession, location: str) -> DataFrame:

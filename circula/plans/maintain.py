@@ -175,6 +175,31 @@ def append_loan_batch(stored_dir: str, batch: DataFrame, batch_id: str,
     return spark.read.schema(SCHEMAS["loans"]).parquet(path)
 
 
+# --- appending assessed fines ----------------------------------------------
+
+def append_assessed_fines(existing: DataFrame, assessed: DataFrame, fines_dir: str, batch_id: str) -> DataFrame:
+    """Append assessed fines to the fines table with new ids; returns the appended rows.
+
+    `existing` holds the fines already stored elsewhere; `fines_dir` holds one
+    folder per appended batch. New ids follow the largest id in both (outside
+    this batch's own folder), in loan_id order, and the new fines are unpaid,
+    the declared default. A rerun overwrites its own folder, so no fine is
+    appended twice.
+    """
+    spark = assessed.sparkSession
+    ids = [existing.select("fine_id")]
+    if storage.exists(spark, fines_dir):
+        ids.append(spark.read.parquet(fines_dir).where(F.col("batch") != F.lit(batch_id)).select("fine_id"))
+    union = ids[0] if len(ids) == 1 else ids[0].unionByName(ids[1])
+    top = union.agg(F.max("fine_id")).first()[0]
+    new = assign_ids(assessed, "fine_id", ["loan_id"], start=1 if top is None else int(top) + 1)
+    rows = new.select("fine_id", "loan_id", F.col("amount").cast("decimal(10,2)").alias("amount"),
+                      "issued_date", F.lit(False).alias("paid"))
+    path = f"{fines_dir}/batch={batch_id}"
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(SCHEMAS["fines"]).parquet(path)
+
+
 # --- refreshing loan statuses ----------------------------------------------
 
 def refresh_loan_status(spark: SparkSession, table_root: str, as_of: dt.date = AS_OF,

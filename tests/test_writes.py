@@ -171,3 +171,22 @@ def test_create_tables_then_load(spark, tmp_path):
     gen["genres"].write.mode("append").insertInto("genres")
     assert {r.genre_name for r in read_lending(spark, loc).genres.collect()} == {
         r.genre_name for r in gen["genres"].collect()}
+
+
+def test_append_assessed_fines_ids_and_rerun(spark, tmp_path):
+    from circula.operators.rules import assess_fines
+
+    lib = read_lending(spark, data_dir("sf0.001"))
+    assessed = assess_fines(lib.loans)
+    root = str(tmp_path / "fines")
+    top = lib.fines.agg(F.max("fine_id")).first()[0]
+    first = maintain.append_assessed_fines(lib.fines, assessed, root, "a").collect()
+    again = maintain.append_assessed_fines(lib.fines, assessed, root, "a").collect()
+    n = assessed.count()
+    assert sorted(r.fine_id for r in first) == list(range(top + 1, top + 1 + n))
+    assert sorted(first) == sorted(again) and spark.read.parquet(root).count() == n
+    assert all(r.paid is False for r in first)
+    by_loan = sorted(first, key=lambda r: r.loan_id)
+    assert [r.fine_id for r in by_loan] == sorted(r.fine_id for r in by_loan)
+    later = maintain.append_assessed_fines(lib.fines, assessed.limit(3), root, "b").collect()
+    assert min(r.fine_id for r in later) == top + 1 + n
