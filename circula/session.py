@@ -31,6 +31,29 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+# Target bytes per task: input splits and shuffle partitions of this size fit
+# comfortably in executor memory, and adaptive execution coalesces smaller ones.
+TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sized_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Partition settings for a cluster of `total_cores` reading `input_bytes`.
+
+    The initial shuffle partition count covers the input at the target size
+    (at least two waves of tasks), so even the widest shuffle (the loans
+    deduplication) spills little; adaptive execution then coalesces
+    partitions that turn out small and splits skewed ones.
+    """
+    parts = max(2 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * TARGET_PARTITION_BYTES),
+    }
+
+
 def build_session(master: str = "local[*]", app: str = "circula",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; `conf` overrides them."""
