@@ -34,17 +34,21 @@ RECOMMENDED_CONF: dict[str, str] = {
 # Target bytes per task: input splits and shuffle partitions of this size fit
 # comfortably in executor memory, and adaptive execution coalesces smaller ones.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# Upper bound on shuffle partitions: beyond it the map-by-reduce block count
+# costs more than the smaller partitions save.
+MAX_SHUFFLE_PARTITIONS = 65_536
 
 
 def sized_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
     """Partition settings for a cluster of `total_cores` reading `input_bytes`.
 
-    The initial shuffle partition count covers the input at the target size
-    (at least two waves of tasks), so even the widest shuffle (the loans
-    deduplication) spills little; adaptive execution then coalesces
-    partitions that turn out small and splits skewed ones.
+    Input splits are 128 MB. The initial shuffle partition count covers the
+    input at that size (at least two waves of tasks), capped at 65,536; the
+    jobs shuffle narrow projections, so a partition holds far less than its
+    share of the input. Adaptive execution then coalesces partitions that
+    turn out small and splits skewed ones.
     """
-    parts = max(2 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    parts = min(MAX_SHUFFLE_PARTITIONS, max(2 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES)))
     return {
         "spark.sql.shuffle.partitions": str(parts),
         "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(parts),
