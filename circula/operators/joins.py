@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys at most handled through the broadcast path.
-MAX_HOT_KEYS = 32
+# Keys at most handled through the broadcast path: a bounded broadcast (one
+# dimension row per key), tested with a hash set on the fact side.
+MAX_HOT_KEYS = 1000
 # A key is hot when it holds at least this many rows.
 HOT_KEY_ROWS = 100_000
 

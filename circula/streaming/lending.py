@@ -36,7 +36,13 @@ from circula.sources import storage
 DISTINCT_LOANS_SQL = "SELECT DISTINCT * FROM loans"
 
 
-def stream_table(spark: SparkSession, path: str, table: str, files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch: a backlog (the first run over a large table) is
+# worked off in bounded batches instead of one huge one.
+FILES_PER_TRIGGER = 1000
+
+
+def stream_table(spark: SparkSession, path: str, table: str,
+                 files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """Read a table's Parquet files as a stream with the declared schema.
 
     `path` is a folder of Parquet files, or one Parquet file (streamed by
