@@ -30,7 +30,7 @@ from circula.schema import (
     UNIQUE,
     column_names,
 )
-from circula.operators.joins import skew_safe_join
+from circula.operators.joins import hot_keys, skew_safe_join
 from circula.sources.tables import Lending
 
 REPORT_COLUMNS = ("table_name", "rule", "column_name", "violations")
@@ -180,7 +180,7 @@ def tag_rows(lib: Lending, table: str) -> DataFrame:
             continue
         flag = f"_orphan_{fk}"
         orphans = orphan_values(lib.table(child), fk, lib.table(parent), pk).select(fk, F.lit(True).alias(flag))
-        df = skew_safe_join(df, orphans, fk, "left")
+        df = skew_safe_join(df, orphans, fk, "left", hot=hot_keys(lib.table(child), fk))
         tags.append(_tag(F.coalesce(F.col(flag), F.lit(False)), "foreign_key", fk))
     if table == "loans":
         tags.append(_tag(status_violation(), "status_domain", "status"))
