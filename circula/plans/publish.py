@@ -7,6 +7,8 @@ DataFrame (one row per dataset or table) built from the written output.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +17,9 @@ from circula.schema import AS_OF
 from circula.sources.csv import export_csv, read_csv_dataset
 from circula.sources.tables import Lending, materialize_distinct
 
+# Independent jobs submitted at once by the report suite and the BI bundle.
+CONCURRENT_JOBS = 4
+
 # The six datasets of the BI bundle: (name, builder, bounded size).
 # Bounded results go out as one file; results that grow with the data keep
 # one part file per partition.
@@ -38,18 +43,30 @@ def export_dataset(df: DataFrame, path: str, single_file: bool = False) -> DataF
     return read_csv_dataset(df.sparkSession, path, df.columns)
 
 
+def run_concurrently(tasks: list, workers: int = CONCURRENT_JOBS) -> list:
+    """Run independent Spark jobs from a few threads of one session, keeping order.
+
+    Each task submits its own jobs; the scheduler interleaves their stages, so
+    small jobs do not leave the cluster idle between them.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda task: task(), tasks))
+
+
 def export_bi_bundle(lib: Lending, out_dir: str) -> DataFrame:
     """Write the six BI datasets as CSV folders under `out_dir`; dataset, row_count.
 
     The tables are deduplicated once into `out_dir/_distinct` and all six
-    datasets are built from that copy.
+    datasets are built from that copy, concurrently.
     """
     spark = lib.loans.sparkSession
     lib = materialize_distinct(lib, f"{out_dir}/_distinct")
-    rows = []
-    for name, build, bounded in BI_BUNDLE:
+
+    def export(name, build, bounded):
         # Data lines are counted on the written files, read back in parallel per part file.
-        rows.append((name, export_dataset(build(lib), f"{out_dir}/{name}", single_file=bounded).count()))
+        return name, export_dataset(build(lib), f"{out_dir}/{name}", single_file=bounded).count()
+
+    rows = run_concurrently([partial(export, *item) for item in BI_BUNDLE])
     return _summary(spark, rows, "dataset", "row_count")
 
 
@@ -70,15 +87,17 @@ def sql_report_suite(lib: Lending, out_dir: str, as_of: dt.date = AS_OF) -> Data
     """Run the fourteen reports, save each as a table named after it; report, row_count.
 
     The tables are deduplicated once into `out_dir/_distinct` and every
-    report reads that copy.
+    report reads that copy; the reports run concurrently.
     """
     spark = lib.loans.sparkSession
     lib = materialize_distinct(lib, f"{out_dir}/_distinct")
-    rows = []
-    for name in SQL_REPORTS:
+
+    def run(name):
         build = getattr(reports, name)
         df = build(lib, as_of) if name == "reader_tenure_segments" else build(lib)
-        rows.append((name, save_table(df, name, f"{out_dir}/{name}").count()))
+        return name, save_table(df, name, f"{out_dir}/{name}").count()
+
+    rows = run_concurrently([partial(run, name) for name in SQL_REPORTS])
     return _summary(spark, rows, "report", "row_count")
 
 
