@@ -9,13 +9,15 @@ session's shared checkpoint folder, and return a summary or what they wrote.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from circula.operators import analysis, approx, dashboard, integrity, late_returns, metrics, reports, rules
 from circula.plans import maintain, publish
 from circula.schema import TABLES
-from circula.session import run_dir
+from circula.session import run_concurrently, run_dir
 from circula.sources.tables import read_lending, read_table, table_path
 from circula.streaming import lending as streaming
 
@@ -231,9 +233,12 @@ def quarantine_invalid_rows(spark: SparkSession, location: str) -> DataFrame:
     """Writes each table split into clean and quarantined rows; returns the tags."""
     lib = read_lending(spark, location)
     out = run_dir(spark, "quarantine")
-    for t in TABLES:
+
+    def split(t: str) -> None:
         integrity.split_clean_and_quarantined(lib, t).write.mode("overwrite").partitionBy("quality") \
             .parquet(f"{out}/{t}")
+
+    run_concurrently([partial(split, t) for t in TABLES])
     tags = [integrity.quarantine_tags(spark.read.parquet(f"{out}/{t}").where("quality = 'quarantine'"), t)
             for t in TABLES]
     result = tags[0]

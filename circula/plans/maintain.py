@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from circula.operators import integrity
 from circula.operators.ids import assign_ids
 from circula.operators.rules import loan_status
 from circula.schema import AS_OF, SCHEMAS, TABLES, column_names
+from circula.session import run_concurrently
 from circula.sources import storage
 from circula.sources.tables import Lending, read_table, table_path
 
@@ -85,12 +87,14 @@ def create_tables(spark: SparkSession, location: str, database: str | None = Non
 def dedupe_lending_tables(lib: Lending, out_dir: str) -> DataFrame:
     """Write each table without rows repeated in full; table_name, rows_in, rows_out."""
     spark = lib.loans.sparkSession
-    rows = []
-    for t in TABLES:
+
+    def dedupe(t: str) -> tuple:
         df = lib.table(t)
         path = f"{out_dir}/{t}"
         df.distinct().write.mode("overwrite").parquet(path)
-        rows.append((t, df.count(), spark.read.parquet(path).count()))
+        return t, df.count(), spark.read.parquet(path).count()
+
+    rows = run_concurrently([partial(dedupe, t) for t in TABLES])
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_out bigint")
 
 
@@ -112,9 +116,14 @@ def bucket_lending_tables(lib: Lending, out_dir: str, buckets: int = 16) -> Data
 
     Returns the reader_id copy as read back.
     """
-    by_reader = write_bucketed(lib.loans, "loans_by_reader", "reader_id", buckets, f"{out_dir}/loans_by_reader")
-    write_bucketed(lib.loans, "loans_by_book", "book_id", buckets, f"{out_dir}/loans_by_book")
-    write_bucketed(lib.books, "books_by_genre", "genre_id", buckets, f"{out_dir}/books_by_genre")
+    copies = [
+        (lib.loans, "loans_by_reader", "reader_id"),
+        (lib.loans, "loans_by_book", "book_id"),
+        (lib.books, "books_by_genre", "genre_id"),
+    ]
+    by_reader, _, _ = run_concurrently(
+        [partial(write_bucketed, df, name, key, buckets, f"{out_dir}/{name}") for df, name, key in copies]
+    )
     return by_reader.select(*column_names("loans"))
 
 

@@ -7,19 +7,16 @@ DataFrame (one row per dataset or table) built from the written output.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from circula.operators import metrics, reports, rules
 from circula.schema import AS_OF
+from circula.session import run_concurrently
 from circula.sources.csv import export_csv, read_csv_dataset
 from circula.sources.tables import Lending, materialize_distinct
 
-# Independent jobs submitted at once by the report suite and the BI bundle.
-CONCURRENT_JOBS = 4
-
 # The six datasets of the BI bundle: (name, builder, bounded size).
 # Bounded results go out as one file; results that grow with the data keep
 # one part file per partition.
@@ -43,16 +40,6 @@ def export_dataset(df: DataFrame, path: str, single_file: bool = False) -> DataF
     return read_csv_dataset(df.sparkSession, path, df.columns)
 
 
-def run_concurrently(tasks: list, workers: int = CONCURRENT_JOBS) -> list:
-    """Run independent Spark jobs from a few threads of one session, keeping order.
-
-    Each task submits its own jobs; the scheduler interleaves their stages, so
-    small jobs do not leave the cluster idle between them.
-    """
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        return list(pool.map(lambda task: task(), tasks))
-
-
 def export_bi_bundle(lib: Lending, out_dir: str) -> DataFrame:
     """Write the six BI datasets as CSV folders under `out_dir`; dataset, row_count.
 

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -89,3 +91,17 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+# Independent jobs a multi-table job submits at once.
+CONCURRENT_JOBS = 4
+
+
+def run_concurrently(tasks: list[Callable], workers: int = CONCURRENT_JOBS) -> list:
+    """Run independent Spark jobs from a few threads of one session, keeping order.
+
+    Each task submits its own jobs; the scheduler interleaves their stages, so
+    a job over many small tables does not leave the cluster idle between them.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(lambda task: task(), tasks))

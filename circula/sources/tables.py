@@ -9,6 +9,7 @@ filters down for every downstream query.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -85,7 +86,12 @@ def materialize_distinct(lib: Lending, out_dir: str) -> Lending:
     of once per report; the written tables also cut the lineage, so a lost
     executor never forces the deduplication to run again.
     """
+    from circula.session import run_concurrently
+
     spark = lib.loans.sparkSession
-    for t in TABLES:
-        lib.rows(t).write.mode("overwrite").parquet(table_path(out_dir, t))
+    run_concurrently([partial(_write_rows, lib, t, table_path(out_dir, t)) for t in TABLES])
     return read_lending(spark, out_dir, deduplicated=True)
+
+
+def _write_rows(lib: Lending, table: str, path: str) -> None:
+    lib.rows(table).write.mode("overwrite").parquet(path)
