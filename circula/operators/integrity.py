@@ -133,15 +133,40 @@ def check_type_bounds(lib: Lending) -> DataFrame:
     return _union(frames)
 
 
+def row_rules(table: str) -> list[tuple[str, str, Column]]:
+    """(rule, column, violation) for every rule a single row can break."""
+    rules = [("not_null", c, not_null_violation(c)) for c in REQUIRED[table]]
+    if table == "loans":
+        rules.append(("status_domain", "status", status_violation()))
+    rules += [("max_length", c, length_violation(c, n)) for t, c, n in MAX_LENGTH if t == table]
+    if table == "fines":
+        rules.append(("decimal_8_2", "amount", amount_violation()))
+    return rules
+
+
+def check_row_rules(lib: Lending) -> DataFrame:
+    """Every row-local rule (NULLs, status values, sizes) with one scan per table."""
+    frames = []
+    for t in TABLES:
+        rules = row_rules(t)
+        counts = lib.table(t).agg(*[F.count_if(cond).alias(f"{rule}:{c}") for rule, c, cond in rules])
+        rows = counts.unpivot([], [f"{rule}:{c}" for rule, c, _ in rules], "rule_column", "violations")
+        frames.append(rows.select(
+            F.lit(t).alias("table_name"),
+            F.split("rule_column", ":")[0].alias("rule"),
+            F.split("rule_column", ":")[1].alias("column_name"),
+            F.col("violations").cast("long").alias("violations"),
+        ))
+    return _union(frames)
+
+
 def integrity_report(lib: Lending) -> DataFrame:
-    """Every integrity rule over the seven tables, 57 rows."""
-    return _union([
-        check_not_null(lib),
-        check_unique_keys(lib),
-        check_foreign_keys(lib),
-        check_status_domain(lib.loans),
-        check_type_bounds(lib),
-    ])
+    """Every integrity rule over the seven tables, 57 rows.
+
+    Row-local rules share one aggregate per table; key rules aggregate the
+    key columns.
+    """
+    return _union([check_row_rules(lib), check_unique_keys(lib), check_foreign_keys(lib)])
 
 
 def violations_per_table(report: DataFrame) -> DataFrame:

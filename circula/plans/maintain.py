@@ -47,19 +47,23 @@ def verify_schema(spark: SparkSession, location: str, table: str) -> None:
                              f"declared {field.dataType.simpleString()}")
 
 
-def read_lending_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Read all seven tables with their declared schemas; table_name, row_count."""
-    counts = []
-    for t in TABLES:
-        verify_schema(spark, location, t)
-        counts.append(read_table(spark, location, t).groupBy().agg(F.count("*").alias("row_count"))
-                      .select(F.lit(t).alias("table_name"), "row_count"))
+def row_counts(lib: Lending) -> DataFrame:
+    """table_name, row_count of the seven tables (repeats counted), in one job."""
+    counts = [lib.table(t).groupBy().agg(F.count("*").alias("row_count")).select(
+        F.lit(t).alias("table_name"), "row_count") for t in TABLES]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
 
 
+def read_lending_tables(spark: SparkSession, location: str) -> DataFrame:
+    """Read all seven tables with their declared schemas; table_name, row_count."""
+    for t in TABLES:
+        verify_schema(spark, location, t)
+    return row_counts(Lending(**{t: read_table(spark, location, t) for t in TABLES}))
+
+
 # --- creating the tables ---------------------------------------------------
 
 def create_tables(spark: SparkSession, location: str, database: str | None = None) -> list[str]:
@@ -141,7 +145,7 @@ def load_lending_tables(batch: Lending, store_dir: str, batch_id: str) -> DataFr
     spark = batch.loans.sparkSession
     per_table = {r["table_name"]: r["violations"]
                  for r in integrity.violations_per_table(integrity.integrity_report(batch)).collect()}
-    counts = {t: batch.table(t).count() for t in TABLES}
+    counts = {r["table_name"]: r["row_count"] for r in row_counts(batch).collect()}
     clean = all(per_table.get(t, 0) == 0 for t in TABLES)
     written = {}
     for t in TABLES:
