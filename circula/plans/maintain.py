@@ -175,14 +175,16 @@ def append_loan_batch(stored_dir: str, batch: DataFrame, batch_id: str,
     Returns the appended rows as stored.
     """
     spark = batch.sparkSession
-    stored = spark.read.parquet(stored_dir)
-    others = stored.where(F.col("batch") != F.lit(batch_id))
-    top = others.agg(F.max("loan_id")).first()[0]
+    others = None
+    if storage.exists(spark, stored_dir) and storage.list_dirs(spark, stored_dir):
+        others = spark.read.parquet(stored_dir).where(F.col("batch") != F.lit(batch_id))
+    top = None if others is None else others.agg(F.max("loan_id")).first()[0]
     start = 1 if top is None else int(top) + 1
     new = assign_ids(batch, "loan_id", list(order), start=start).select(*column_names("loans"))
-    clash = new.select("loan_id").join(others.select("loan_id"), "loan_id", "left_semi").limit(1).count()
-    if clash:
-        raise ValueError(f"batch {batch_id}: new loan ids already exist in stored loans")
+    if others is not None:
+        clash = new.select("loan_id").join(others.select("loan_id"), "loan_id", "left_semi").limit(1).count()
+        if clash:
+            raise ValueError(f"batch {batch_id}: new loan ids already exist in stored loans")
     path = f"{stored_dir}/batch={batch_id}"
     new.write.mode("overwrite").parquet(path)
     return spark.read.schema(SCHEMAS["loans"]).parquet(path)

@@ -190,3 +190,10 @@ def test_append_assessed_fines_ids_and_rerun(spark, tmp_path):
     assert [r.fine_id for r in by_loan] == sorted(r.fine_id for r in by_loan)
     later = maintain.append_assessed_fines(lib.fines, assessed.limit(3), root, "b").collect()
     assert min(r.fine_id for r in later) == top + 1 + n
+
+
+def test_first_append_to_empty_store(spark, tmp_path):
+    lib = read_lending(spark, data_dir("sf0.001"))
+    batch = lib.loans.distinct().where(F.col("loan_date") >= F.lit("2026-07-01").cast("date")).drop("loan_id")
+    out = maintain.append_loan_batch(str(tmp_path / "empty"), batch, "first")
+    assert sorted(r.loan_id for r in out.collect()) == list(range(1, batch.count() + 1))
