@@ -47,7 +47,7 @@ def export_bi_bundle(lib: Lending, out_dir: str) -> DataFrame:
     datasets are built from that copy, concurrently.
     """
     spark = lib.loans.sparkSession
-    lib = materialize_distinct(lib, f"{out_dir}/_distinct")
+    lib = materialize_distinct(lib, f"{out_dir}/_distinct", ("genres", "books", "readers", "loans", "fines"))
 
     def export(name, build, bounded):
         # Data lines are counted on the written files, read back in parallel per part file.
@@ -77,7 +77,9 @@ def sql_report_suite(lib: Lending, out_dir: str, as_of: dt.date = AS_OF) -> Data
     report reads that copy; the reports run concurrently.
     """
     spark = lib.loans.sparkSession
-    lib = materialize_distinct(lib, f"{out_dir}/_distinct")
+    lib = materialize_distinct(
+        lib, f"{out_dir}/_distinct", ("genres", "publishers", "books", "readers", "loans", "fines")
+    )
 
     def run(name):
         build = getattr(reports, name)

@@ -80,16 +80,20 @@ def read_lending(spark: SparkSession, location: str, deduplicated: bool = False)
     return Lending(**{t: read_table(spark, location, t) for t in TABLES}, deduplicated=deduplicated)
 
 
-def materialize_distinct(lib: Lending, out_dir: str) -> Lending:
-    """Write each table's distinct rows under `out_dir` once and read them back.
+def materialize_distinct(lib: Lending, out_dir: str, tables: tuple[str, ...] = TABLES) -> Lending:
+    """Write the distinct rows of `tables` under `out_dir` once and read them back.
 
     Jobs that run many reports over the same tables deduplicate once instead
     of once per report; the written tables also cut the lineage, so a lost
-    executor never forces the deduplication to run again.
+    executor never forces the deduplication to run again. Tables not listed
+    are deduplicated lazily, so every table of the result is distinct.
     """
     spark = lib.loans.sparkSession
-    run_concurrently([partial(_write_rows, lib, t, table_path(out_dir, t)) for t in TABLES])
-    return read_lending(spark, out_dir, deduplicated=True)
+    run_concurrently([partial(_write_rows, lib, t, table_path(out_dir, t)) for t in tables])
+    return Lending(
+        **{t: read_table(spark, out_dir, t) if t in tables else lib.rows(t) for t in TABLES},
+        deduplicated=True,
+    )
 
 
 def _write_rows(lib: Lending, table: str, path: str) -> None:
