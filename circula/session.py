@@ -8,7 +8,6 @@ executor never takes written data with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -73,24 +72,24 @@ def build_session(master: str = "local[*]", app: str = "circula",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and checkpoints.
 
-    Reads `spark.checkpoint.dir` from the session. Only when it is unset (a
-    local run or a test) does it create a private folder and register it.
+    Reads `spark.checkpoint.dir` from the session. Where it is unset, a local
+    session gets a private temporary folder; on a cluster that would be a
+    different disk on every machine, so the call fails instead.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not base:
+        if not (sc.master or "").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="circula-")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(base)
-        spark.conf.set("spark.checkpoint.dir", base)
     return base.rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one run of a job."""
-    path = f"{shared_dir(spark)}/circula/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A path for one run of a job under the shared folder; its writer creates it."""
+    return f"{shared_dir(spark)}/circula/{name}-{uuid.uuid4().hex[:12]}"
 
 
 # Independent jobs a multi-table job submits at once.
