@@ -25,8 +25,10 @@ SYMBOLS = "#*$%&|<>"
 SAMPLE_ROWS = 2_000
 
 
-def _count(text: Column, characters: str) -> Column:
-    return F.length(text) - F.length(F.translate(text, characters, ""))
+def _without_spaces(text: Column) -> Column:
+    for space in SPACES:
+        text = F.replace(text, F.lit(space), F.lit(""))
+    return text
 
 
 def _repeat_words(words: Column) -> Column:
@@ -44,25 +46,27 @@ def _repeat_words(words: Column) -> Column:
         found = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
         return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(bind(bind(found, starts), total))
 
-    windows = lambda w: F.transform(F.sequence(F.lit(0), F.size(w) - WINDOW), lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(WINDOW))))
-    return bind(words, lambda w: F.when(F.size(w) > WINDOW, bind(windows(w), covered)).otherwise(F.lit(0)))
+    def windows(h: Column) -> Column:
+        joined = F.transform(h, lambda x, i: F.xxhash64(x, *(F.get(h, i + k) for k in range(1, WINDOW))))
+        return F.slice(joined, 1, F.greatest(F.lit(0), F.size(h) - WINDOW + 1))
 
+    return bind(F.transform(words, lambda w: F.xxhash64(w)), lambda h: bind(windows(h), covered))
 
-def text_counts(text: Column) -> dict[str, Column]:
-    """The counts that the rules use, as longs. NULL counts as the empty text.
+
+def text_counts(text: Column, words: Column) -> dict[str, Column]:
+    """The counts that the rules use, as longs. `words` are the words of `text`.
 
     `n_words`, `word_chars` (code points in words), `n_symbols`, `n_dup_lines`
     (lines with a word that equal an earlier line) and `n_repeat_words`
     (words in windows of three words found more than once, first included).
     """
-    text = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: F.rlike(line, F.lit(WORD)))
     counts = {
-        "n_words": F.regexp_count(text, F.lit(WORD)),
-        "word_chars": F.length(F.translate(text, SPACES, "")),
-        "n_symbols": _count(text, SYMBOLS),
+        "n_words": F.size(words),
+        "word_chars": F.length(_without_spaces(text)),
+        "n_symbols": F.regexp_count(text, F.lit(f"[{SYMBOLS}]")),
         "n_dup_lines": bind(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
-        "n_repeat_words": _repeat_words(F.regexp_extract_all(text, F.lit(WORD), F.lit(0))),
+        "n_repeat_words": _repeat_words(words),
     }
     return {name: c.cast("long") for name, c in counts.items()}
 
@@ -80,7 +84,7 @@ def rules() -> dict[str, Column]:
         "word_length": (F.col("word_chars") > 15 * F.col("n_words")) | (F.col("word_chars") < 2 * F.col("n_words")),
         "repeated_lines": 2 * F.col("n_dup_lines") > lines,
         "exclamations": 10 * F.regexp_count("text", F.lit("!")) > F.col("n_words"),
-        "capitals": 2 * F.regexp_count("text", F.lit(r"\p{Lu}")) > F.regexp_count("text", F.lit(r"\p{L}")),
+        "capitals": 2 * (F.length("text") - F.length(F.regexp_replace("text", r"\p{Lu}+", ""))) > F.col("word_chars"),
     }
 
 
@@ -121,7 +125,9 @@ def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     counted = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
-    counted = counted.select("*", *(c.alias(name) for name, c in text_counts(F.col("text")).items()))
+    words = F.array_remove(F.split("text", f"[{SPACES}]+"), "")
+    counted = counted.withColumn("words", words)
+    counted = counted.select("row", "text", *(c.alias(name) for name, c in text_counts(F.col("text"), F.col("words")).items()))
     rejects = rules()
     order = cascade_order(counted.drop("row").limit(sample_rows).checkpoint(), rejects)
     failed = counted.withColumn("base_failed", base_failed())
