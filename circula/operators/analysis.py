@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from circula.functions.columns import broadcast_if_small, days_between, full_name, is_late, is_returned, month_of
 from circula.functions.columns import pct_half_up, zero_money
 from circula.operators.reports import genre_names, loans_per_book, reader_names, tenure_segment
-from circula.operators.joins import HOT_KEY_ROWS, hot_keys, skew_safe_join
 from circula.operators.rules import assess_fines
 from circula.schema import AS_OF
 from circula.sources.tables import Lending
@@ -354,21 +353,20 @@ SELECT * FROM r WHERE rank_in_genre <= 10 ORDER BY genre_name, rank_in_genre
 """
 
 
-def top_reader_names_by_genre(lib: Lending, n: int = 10, min_hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def top_reader_names_by_genre(lib: Lending, n: int = 10) -> DataFrame:
     """For every genre name, the n reader names with most loans (namesakes merge).
 
     Loans are counted per (book, reader) first. A popular book can still have
-    a great many readers, so books with at least `min_hot_rows` loans meet
-    their genre through a broadcast instead of one shuffle task.
+    a great many readers, so adaptive execution splits its partition where it
+    meets its genre.
     """
     per_book_reader = (
         lib.distinct("loans", "book_id", "reader_id")
         .groupBy("book_id", "reader_id")
         .agg(F.count("*").alias("n"))
     )
-    hot_books = hot_keys(lib.loans, "book_id", min_rows=min_hot_rows)
     counts = (
-        skew_safe_join(per_book_reader, book_genres(lib), "book_id", "inner", hot=hot_books)
+        per_book_reader.join(book_genres(lib), "book_id")
         .groupBy("genre_name", "reader_id")
         .agg(F.sum("n").alias("n"))
         .join(reader_names(lib).select("reader_id", "reader_name"), "reader_id")

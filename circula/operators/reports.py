@@ -31,7 +31,6 @@ from circula.functions.columns import (
     pct_half_up,
     ratio_half_up,
 )
-from circula.operators.joins import HOT_KEY_ROWS, skew_safe_join
 from circula.schema import AS_OF
 from circula.sources.tables import Lending
 
@@ -174,9 +173,7 @@ def avg_days_held(lib: Lending) -> DataFrame:
         F.sum(days_between("return_date", "loan_date")).alias("s"),
         F.count("*").alias("c"),
     )
-    # Truncate toward zero: sign * (|s| div c), with exact decimal division.
-    trunc = F.signum("s") * F.floor(F.abs(F.col("s")).cast("decimal(38,0)") / F.col("c").cast("decimal(38,0)"))
-    return agg.select(F.when(F.col("c") > 0, trunc).cast("int").alias("avg_days_held"))
+    return agg.select(F.when(F.col("c") > 0, F.expr("s div c")).cast("int").alias("avg_days_held"))
 
 
 AVG_DAYS_HELD_SQL = """
@@ -287,7 +284,7 @@ ORDER BY books_count DESC, p.publisher_name
 
 # --- monthly_reader_rank ---------------------------------------------------
 
-def monthly_reader_rank(lib: Lending, min_hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def monthly_reader_rank(lib: Lending) -> DataFrame:
     """Rank every active reader within each month; ties share a rank, then gaps.
 
     The rank of a count c is 1 + the number of readers with a count above c,
@@ -310,9 +307,9 @@ def monthly_reader_rank(lib: Lending, min_hot_rows: int = HOT_KEY_ROWS) -> DataF
         (F.coalesce(F.sum("readers_at").over(above), F.lit(0)) + 1).cast("int").alias("rank_in_month"),
     )
     # Most readers of a month share the smallest counts, so those (month, count)
-    # keys are hot: they join through a broadcast instead of one shuffle task.
+    # keys are hot: adaptive execution splits their partitions.
     return (
-        skew_safe_join(per.withColumn("rank_key", rank_key()), ranks, "rank_key", "inner", min_rows=min_hot_rows)
+        per.withColumn("rank_key", rank_key()).join(ranks, "rank_key")
         .select("reader_name", "loan_month", "loans_in_month", "rank_in_month")
         .orderBy("loan_month", "rank_in_month")
     )

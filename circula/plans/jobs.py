@@ -125,8 +125,8 @@ def derive_loan_status(spark: SparkSession, location: str) -> DataFrame:
 def assess_fines(spark: SparkSession, location: str) -> DataFrame:
     """Assess fines for late returns and append them, with new ids, to a fines table.
 
-    The appended batch goes to this run's folder; ids continue after the
-    largest stored fine id. Returns loan_id, amount, issued_date.
+    The table, in this run's folder, holds the stored fines and the new ones;
+    ids continue after the largest stored fine id. Returns loan_id, amount, issued_date.
     """
     assessed = rules.assess_fines(read_table(spark, location, "loans"))
     appended = maintain.append_assessed_fines(
@@ -234,13 +234,13 @@ def quarantine_invalid_rows(spark: SparkSession, location: str) -> DataFrame:
     lib = read_lending(spark, location)
     out = run_dir(spark, "quarantine")
 
-    def split(t: str) -> None:
-        integrity.split_clean_and_quarantined(lib, t).write.mode("overwrite").partitionBy("quality") \
-            .parquet(f"{out}/{t}")
+    def split(t: str) -> DataFrame:
+        rows = integrity.split_clean_and_quarantined(lib, t)
+        rows.write.mode("overwrite").partitionBy("quality").parquet(f"{out}/{t}")
+        stored = spark.read.schema(rows.schema).parquet(f"{out}/{t}")  # an empty table has no files to tell its columns
+        return integrity.quarantine_tags(stored.where("quality = 'quarantine'"), t)
 
-    run_concurrently([partial(split, t) for t in TABLES])
-    tags = [integrity.quarantine_tags(spark.read.parquet(f"{out}/{t}").where("quality = 'quarantine'"), t)
-            for t in TABLES]
+    tags = run_concurrently([partial(split, t) for t in TABLES])
     result = tags[0]
     for t in tags[1:]:
         result = result.unionByName(t)

@@ -17,6 +17,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from circula.functions.columns import month_of
 from circula.operators import integrity
@@ -33,12 +34,24 @@ LOAN_ORDER = ("loan_date", "reader_id", "book_id", "due_date", "return_date", "s
 # --- reading with the declared schema --------------------------------------
 
 def verify_schema(spark: SparkSession, location: str, table: str) -> None:
-    """Fail unless the stored files carry every declared column with its declared type.
+    """Fail unless every stored file carries every declared column with its declared type.
 
-    Reads file metadata only. A missing column or another type would otherwise
-    be read as NULLs or coerced; here it stops the job.
+    A missing column or another type would otherwise be read as NULLs or
+    coerced; here it stops the job. Types are compared over the footers of all
+    files, in parallel. A column that a file lacks reads as NULL in all of its
+    rows, so only files with such a column are looked at one by one.
     """
-    found = {f.name: f.dataType for f in spark.read.parquet(table_path(location, table)).schema.fields}
+    path = table_path(location, table)
+    _verify_columns(spark.read.option("mergeSchema", "true").parquet(path), table)
+    columns = column_names(table)
+    filled = spark.read.schema(SCHEMAS[table]).parquet(path).groupBy(F.col("_metadata.file_path").alias("file")).agg(
+        F.array(*(F.count(c) for c in columns)).alias("filled"))
+    for row in filled.where(F.array_min("filled") == 0).select("file").toLocalIterator():
+        _verify_columns(spark.read.parquet(row.file), table)
+
+
+def _verify_columns(df: DataFrame, table: str) -> None:
+    found = {f.name: f.dataType for f in df.schema.fields}
     for field in SCHEMAS[table].fields:
         if field.name not in found:
             raise ValueError(f"{table}: column {field.name} is missing")
@@ -134,8 +147,9 @@ def bucket_lending_tables(lib: Lending, out_dir: str, buckets: int = 16) -> Data
 # --- validated load --------------------------------------------------------
 
 def load_lending_tables(batch: Lending, store_dir: str, batch_id: str) -> DataFrame:
-    """Append all seven tables only if none breaks an integrity rule.
+    """Append all seven tables only if, with the stored rows, none breaks an integrity rule.
 
+    Keys must be new and references may point to stored rows.
     Checks everything before writing anything; writes parents before
     children and skips an empty fines batch. Each table's batch goes to
     `<store>/<table>/batch=<batch_id>`, which a rerun overwrites, so every
@@ -143,8 +157,10 @@ def load_lending_tables(batch: Lending, store_dir: str, batch_id: str) -> DataFr
     Returns table_name, rows_read, violations, written.
     """
     spark = batch.loans.sparkSession
+    # Stored rows passed the same rules, so what the two together break comes from the batch.
+    together = Lending(**{t: _other_batches(spark, f"{store_dir}/{t}", t, batch_id).unionByName(batch.table(t)) for t in TABLES})
     per_table = {r["table_name"]: r["violations"]
-                 for r in integrity.violations_per_table(integrity.integrity_report(batch)).collect()}
+                 for r in integrity.violations_per_table(integrity.integrity_report(together)).collect()}
     counts = {r["table_name"]: r["row_count"] for r in row_counts(batch).collect()}
     clean = all(per_table.get(t, 0) == 0 for t in TABLES)
     written = {}
@@ -162,31 +178,31 @@ def read_stored(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{store_dir}/{table}")
 
 
+def _other_batches(spark: SparkSession, root: str, table: str, batch_id: str) -> DataFrame:
+    """Stored rows of all batches but `batch_id`. Batch names are text: 1 and 01 differ."""
+    if not storage.list_dirs(spark, root):
+        return spark.createDataFrame([], SCHEMAS[table])
+    stored = StructType([*SCHEMAS[table].fields, StructField("batch", StringType())])
+    return spark.read.schema(stored).parquet(root).where(F.col("batch") != batch_id).drop("batch")
+
+
 # --- appending a batch of new loans ----------------------------------------
 
 def append_loan_batch(stored_dir: str, batch: DataFrame, batch_id: str,
                       order: Sequence[str] = LOAN_ORDER) -> DataFrame:
     """Append loans without ids to the stored loans, with ids after the largest stored id.
 
-    `stored_dir` holds one folder per appended batch (`batch=<id>`). Ids
-    continue from the largest id outside this batch's own folder, so a rerun
-    computes the same ids and overwrites its folder: nothing is appended
-    twice. A batch whose new ids already exist in stored loans is refused.
-    Returns the appended rows as stored.
+    `stored_dir` holds one folder per appended batch (`batch=<id>`). A batch
+    that is stored completely keeps its rows and ids on a rerun; one that was
+    stopped half-way is written anew, with ids after the largest of all other
+    batches. Returns the appended rows as stored.
     """
     spark = batch.sparkSession
-    others = None
-    if storage.exists(spark, stored_dir) and storage.list_dirs(spark, stored_dir):
-        others = spark.read.parquet(stored_dir).where(F.col("batch") != F.lit(batch_id))
-    top = None if others is None else others.agg(F.max("loan_id")).first()[0]
-    start = 1 if top is None else int(top) + 1
-    new = assign_ids(batch, "loan_id", list(order), start=start).select(*column_names("loans"))
-    if others is not None:
-        clash = new.select("loan_id").join(others.select("loan_id"), "loan_id", "left_semi").limit(1).count()
-        if clash:
-            raise ValueError(f"batch {batch_id}: new loan ids already exist in stored loans")
     path = f"{stored_dir}/batch={batch_id}"
-    new.write.mode("overwrite").parquet(path)
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        top = _other_batches(spark, stored_dir, "loans", batch_id).agg(F.max("loan_id")).first()[0]
+        new = assign_ids(batch, "loan_id", list(order), start=(top or 0) + 1).select(*column_names("loans"))
+        new.write.mode("overwrite").parquet(path)
     return spark.read.schema(SCHEMAS["loans"]).parquet(path)
 
 
@@ -195,23 +211,20 @@ def append_loan_batch(stored_dir: str, batch: DataFrame, batch_id: str,
 def append_assessed_fines(existing: DataFrame, assessed: DataFrame, fines_dir: str, batch_id: str) -> DataFrame:
     """Append assessed fines to the fines table with new ids; returns the appended rows.
 
-    `existing` holds the fines already stored elsewhere; `fines_dir` holds one
-    folder per appended batch. New ids follow the largest id in both (outside
-    this batch's own folder), in loan_id order, and the new fines are unpaid,
-    the declared default. A rerun overwrites its own folder, so no fine is
-    appended twice.
+    `fines_dir` holds one folder per batch; `existing`, the fines so far, is
+    stored there first if it is not in yet. New ids follow the largest stored
+    one in loan_id order, and the new fines are unpaid, the declared default. A
+    batch that is stored completely keeps its rows and ids on a rerun.
     """
     spark = assessed.sparkSession
-    ids = [existing.select("fine_id")]
-    if storage.exists(spark, fines_dir):
-        ids.append(spark.read.parquet(fines_dir).where(F.col("batch") != F.lit(batch_id)).select("fine_id"))
-    union = ids[0] if len(ids) == 1 else ids[0].unionByName(ids[1])
-    top = union.agg(F.max("fine_id")).first()[0]
-    new = assign_ids(assessed, "fine_id", ["loan_id"], start=1 if top is None else int(top) + 1)
-    rows = new.select("fine_id", "loan_id", F.col("amount").cast("decimal(10,2)").alias("amount"),
-                      "issued_date", F.lit(False).alias("paid"))
-    path = f"{fines_dir}/batch={batch_id}"
-    rows.write.mode("overwrite").parquet(path)
+    path, base = f"{fines_dir}/batch={batch_id}", f"{fines_dir}/batch=existing"
+    if not storage.exists(spark, f"{base}/_SUCCESS"):
+        existing.select(*column_names("fines")).write.mode("overwrite").parquet(base)
+    if not storage.exists(spark, f"{path}/_SUCCESS"):
+        top = _other_batches(spark, fines_dir, "fines", batch_id).agg(F.max("fine_id")).first()[0]
+        new = assign_ids(assessed, "fine_id", ["loan_id"], start=(top or 0) + 1)
+        new.select("fine_id", "loan_id", F.col("amount").cast("decimal(10,2)").alias("amount"),
+                   "issued_date", F.lit(False).alias("paid")).write.mode("overwrite").parquet(path)
     return spark.read.schema(SCHEMAS["fines"]).parquet(path)
 
 

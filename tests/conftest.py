@@ -12,7 +12,8 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from circula.schema import TABLES
+from circula.schema import SCHEMAS, TABLES
+from circula.sources.tables import Lending
 
 
 def data_dir(scale: str) -> str:
@@ -40,6 +41,19 @@ def spark():
     session.stop()
 
 
+def clean_tables(spark) -> Lending:
+    """A few made-up rows per table that break no integrity rule."""
+    day, amount = dt.date, decimal.Decimal("30.00")
+    rows = {
+        "genres": [(1, "Essays")], "publishers": [(1, "Quay Press", None)], "authors": [(1, "Ada", "Reed", None, 1950), (2, "", "Moss", None, None)],
+        "books": [(1, "Harbour", 1, 1, 1, 2001, None, 2), (2, "Inland", 2, 1, 1, None, None, 1)],
+        "readers": [(1, "Kim", "Lake", None, None, day(2024, 1, 5)), (2, "Sam", "Hill", None, None, day(2025, 3, 1))],
+        "loans": [(1, 1, 1, day(2026, 1, 1), day(2026, 1, 15), day(2026, 1, 18), "returned"), (2, 2, 2, day(2026, 8, 1), day(2026, 8, 15), None, "active")],
+        "fines": [(1, 1, amount, day(2026, 1, 18), False)],
+    }
+    return Lending(**{t: spark.createDataFrame(rows[t], SCHEMAS[t]) for t in TABLES})
+
+
 def duck_for(location: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with one view per lending table at `location`."""
     con = duckdb.connect()

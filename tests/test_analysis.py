@@ -52,7 +52,7 @@ def test_matches_sql(spark, scale, name, fn, sql, ordered):
     assert_same(df, duck_for(location), sql, ordered=ordered)
 
 
-def test_top_reader_names_by_genre_with_hot_books(spark):
+def test_top_reader_names_by_genre(spark):
     location = data_dir("odd")
-    df = analysis.top_reader_names_by_genre(read_lending(spark, location), min_hot_rows=300)
+    df = analysis.top_reader_names_by_genre(read_lending(spark, location))
     assert_same(df, duck_for(location), analysis.TOP_READER_NAMES_BY_GENRE_SQL, ordered=True)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from circula.operators import reports
 from circula.sources.tables import read_lending
-from tests.conftest import assert_same, data_dir, duck_for
+from tests.conftest import clean_tables, assert_same, data_dir, duck_for
 
 CASES = [
     ("top_books", reports.TOP_BOOKS_SQL, True),
@@ -35,9 +37,9 @@ def test_report_matches_sql(spark, scale, name, sql, ordered):
     assert_same(df, duck_for(location), sql, ordered=ordered)
 
 
-def test_reader_rank_with_hot_counts(spark):
+def test_reader_rank(spark):
     location = data_dir("odd")
-    df = reports.monthly_reader_rank(read_lending(spark, location), min_hot_rows=50)
+    df = reports.monthly_reader_rank(read_lending(spark, location))
     assert_same(df, duck_for(location), reports.MONTHLY_READER_RANK_SQL, ordered=False)
 
 
@@ -50,3 +52,12 @@ def test_reports_on_materialized_distinct_tables(spark, tmp_path):
     con = duck_for(location)
     for name, sql, ordered in CASES:
         assert_same(getattr(reports, name)(lib), con, sql, ordered=ordered)
+
+
+def test_mean_days_held_is_cut_not_rounded(spark):
+    # Made-up loans: all were kept 16 days but one, which was back a day earlier: the mean is 15.9999996.
+    loans = spark.range(2_500_000).selectExpr(
+        "id as loan_id", "1L as book_id", "1L as reader_id", "date'2026-01-01' as loan_date", "date'2026-01-15' as due_date",
+        "date_add(date'2026-01-17', if(id = 0, -1, 0)) as return_date", "'returned' as status")
+    lib = replace(clean_tables(spark), loans=loans)
+    assert reports.avg_days_held(lib).first()[0] == 15

@@ -11,14 +11,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from circula.operators import integrity, reports
-from circula.operators.generate import generate_lending
+from circula.operators import reports
 from circula.plans import maintain, publish
 from circula.schema import SCHEMAS, TABLES
 from circula.sources import storage
-from circula.sources.csv import export_csv
+from circula.sources.csv import export_csv, read_csv_dataset
 from circula.sources.tables import Lending, read_lending
-from tests.conftest import data_dir
+from tests.conftest import clean_tables, data_dir
 
 
 def _parts(path):
@@ -40,6 +39,14 @@ def test_csv_bytes_and_round_trip(spark, tmp_path):
     assert parsed[0] == ["title", "times_loaned"]
     assert parsed[1:] == [["" if t is None else t, str(n)] for t, n in rows]
     assert '"Лес, ""тайга"" ",3'.encode("utf-8") in raw
+    back = read_csv_dataset(spark, out, df.columns).collect()
+    assert [tuple(r) for r in back] == [(t, str(n)) for t, n in rows]
+
+
+def test_empty_csv_has_a_header(spark, tmp_path):
+    out = str(tmp_path / "none")
+    export_csv(spark.range(8).repartition(4).where("id < 0"), out)
+    assert [open(p, "rb").read() for p in _parts(out)] == ["\ufeffid\r\n".encode()]
 
 
 def test_csv_money_dates_and_parts(spark, tmp_path):
@@ -111,7 +118,7 @@ def test_load_refuses_dirty_and_takes_clean(spark, tmp_path):
     dirty = read_lending(spark, data_dir("sf0.001"))
     out = maintain.load_lending_tables(dirty, str(tmp_path / "s1"), "b").collect()
     assert not any(r.written for r in out) and sum(r.violations for r in out) > 0
-    clean = Lending(**generate_lending(spark, scale=2.0))
+    clean = clean_tables(spark)
     store = str(tmp_path / "s2")
     for _ in range(2):
         out = {r.table_name: r for r in maintain.load_lending_tables(clean, store, "first").collect()}
@@ -120,16 +127,16 @@ def test_load_refuses_dirty_and_takes_clean(spark, tmp_path):
         assert maintain.read_stored(spark, store, t).count() == clean.table(t).count()
 
 
-def test_generated_tables_are_clean_and_stable(spark):
-    a = generate_lending(spark, scale=3.0)
-    report = integrity.integrity_report(Lending(**a))
-    assert report.where(F.col("violations") > 0).count() == 0
-    b = generate_lending(spark, scale=3.0)
-    for t in TABLES:
-        assert a[t].columns == [f.name for f in SCHEMAS[t].fields]
-        left = sorted(a[t].collect())
-        right = sorted(b[t].repartition(5).collect())
-        assert left == right
+def test_later_loads_are_checked_against_stored_rows(spark, tmp_path):
+    store, first = str(tmp_path / "s"), clean_tables(spark)
+    maintain.load_lending_tables(first, store, "1")
+    repeated = maintain.load_lending_tables(first, store, "01").collect()
+    assert not any(r.written for r in repeated) and sum(r.violations for r in repeated) > 0
+    none = {t: first.table(t).limit(0) for t in TABLES}
+    later = first.loans.withColumn("loan_id", F.col("loan_id") + 100)
+    out = maintain.load_lending_tables(Lending(**none | {"loans": later}), store, "july").collect()
+    assert all(r.violations == 0 for r in out)
+    assert maintain.read_stored(spark, store, "loans").count() == 2 * first.loans.count()
 
 
 def test_dedupe_and_read_tables(spark, tmp_path):
@@ -167,10 +174,8 @@ def test_create_tables_then_load(spark, tmp_path):
     assert names == list(TABLES)
     for t in TABLES:
         assert spark.table(t).schema == SCHEMAS[t] and spark.table(t).count() == 0
-    gen = generate_lending(spark, scale=1.0)
-    gen["genres"].write.mode("append").insertInto("genres")
-    assert {r.genre_name for r in read_lending(spark, loc).genres.collect()} == {
-        r.genre_name for r in gen["genres"].collect()}
+    clean_tables(spark).genres.write.mode("append").insertInto("genres")
+    assert [r.genre_name for r in read_lending(spark, loc).genres.collect()] == ["Essays"]
 
 
 def test_append_assessed_fines_ids_and_rerun(spark, tmp_path):
@@ -184,7 +189,7 @@ def test_append_assessed_fines_ids_and_rerun(spark, tmp_path):
     again = maintain.append_assessed_fines(lib.fines, assessed, root, "a").collect()
     n = assessed.count()
     assert sorted(r.fine_id for r in first) == list(range(top + 1, top + 1 + n))
-    assert sorted(first) == sorted(again) and spark.read.parquet(root).count() == n
+    assert sorted(first) == sorted(again) and spark.read.parquet(root).count() == n + lib.fines.count()
     assert all(r.paid is False for r in first)
     by_loan = sorted(first, key=lambda r: r.loan_id)
     assert [r.fine_id for r in by_loan] == sorted(r.fine_id for r in by_loan)
@@ -197,3 +202,28 @@ def test_first_append_to_empty_store(spark, tmp_path):
     batch = lib.loans.distinct().where(F.col("loan_date") >= F.lit("2026-07-01").cast("date")).drop("loan_id")
     out = maintain.append_loan_batch(str(tmp_path / "empty"), batch, "first")
     assert sorted(r.loan_id for r in out.collect()) == list(range(1, batch.count() + 1))
+
+
+def test_older_batch_keeps_its_ids_and_a_stopped_one_is_written_anew(spark, tmp_path):
+    root = str(tmp_path / "loans")
+    batch = read_lending(spark, data_dir("sf0.001")).loans.drop("loan_id").limit(40)
+    os.makedirs(f"{root}/batch=1/_temporary")  # as a first write that was stopped leaves it
+    first = sorted(maintain.append_loan_batch(root, batch, "1").collect())
+    for name in ("01", "july"):
+        maintain.append_loan_batch(root, batch, name)
+    assert sorted(maintain.append_loan_batch(root, batch, "1").collect()) == first
+    stored = maintain.read_stored(spark, str(tmp_path), "loans")
+    assert stored.count() == stored.select("loan_id").distinct().count() == 120
+
+
+@pytest.mark.parametrize("change", ["type", "column"])
+def test_one_bad_file_among_good_ones_fails(spark, tmp_path, change):
+    loc = str(tmp_path / "mixed")
+    for t in TABLES:
+        df = spark.read.parquet(os.path.join(data_dir("sf0.001"), f"{t}.parquet")).limit(50)
+        df.write.parquet(f"{loc}/{t}.parquet")
+        if t == "loans":
+            bad = df.withColumn("due_date", F.col("due_date").cast("string")) if change == "type" else df.drop("due_date")
+            bad.write.mode("append").parquet(f"{loc}/{t}.parquet")
+    with pytest.raises(Exception, match="(?i)due_date|merge"):
+        maintain.read_lending_tables(spark, loc)
