@@ -124,12 +124,13 @@ def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     does. Equal texts get equal verdicts. The sample only orders the rules.
     """
     shared_dir(docs.sparkSession)
-    counted = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    counts = [c.alias(name) for name, c in text_counts(F.col("text"), F.col("words")).items()]
     words = F.array_remove(F.split("text", f"[{SPACES}]+"), "")
-    counted = counted.withColumn("words", words)
-    counted = counted.select("row", "text", *(c.alias(name) for name, c in text_counts(F.col("text"), F.col("words")).items()))
+    texts = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     rejects = rules()
-    order = cascade_order(counted.drop("row").limit(sample_rows).checkpoint(), rejects)
+    sample = docs.sparkSession.createDataFrame(texts.select("text").take(sample_rows), "text string")  # reads few partitions
+    order = cascade_order(sample.withColumn("words", words).select("text", *counts).checkpoint(), rejects)
+    counted = texts.withColumn("words", words).select("row", "text", *counts)
     failed = counted.withColumn("base_failed", base_failed())
     failed = failed.withColumn("rejected_by", F.when(F.col("base_failed"), F.lit("base")).otherwise(first_rejection(rejects, order)))
     return failed.withColumn("kept", F.col("rejected_by").isNull()).drop("text")
