@@ -33,8 +33,8 @@ MARK = "▁"
 UNIGRAM, BPE = 1, 2
 UNKNOWN, CONTROL, BYTE = 2, 3, 6  # piece types besides normal (1), user-defined (4) and unused (5)
 
-# More text at once repeats more words, which are encoded once; this much takes about 150 MB.
-SLICE_BYTES = 5 * 1024 * 1024
+# More text at once repeats more words, which are encoded once; this much takes about 70 MB.
+SLICE_BYTES = 2 * 1024 * 1024
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
