@@ -536,3 +536,68 @@ SELECT (['до 30 дней', '30-89 дней', '90-179 дней', '180 дней
        count(*)::BIGINT AS fines_count, sum(amount)::DECIMAL(18,2) AS unpaid_amount
 FROM b GROUP BY band_order ORDER BY band_order
 """
+
+
+# --- copies on hand and late streaks ----------------------------------------
+
+def book_availability(lib: Lending, as_of: dt.date = AS_OF) -> DataFrame:
+    """Copies out and on hand per book at the end of a day; flags books lent beyond their stock."""
+    day = F.lit(as_of)
+    out = (
+        lib.distinct("loans", "book_id", "loan_date", "return_date")
+        .where((F.col("loan_date") <= day) & (F.col("return_date").isNull() | (F.col("return_date") > day)))
+        .groupBy("book_id").agg(F.count("*").alias("copies_out"))
+    )
+    copies_out = F.coalesce("copies_out", F.lit(0))
+    return lib.distinct("books", "title", "total_copies").join(out, "book_id", "left").select(
+        "book_id", "title", "total_copies", copies_out.alias("copies_out"),
+        (F.col("total_copies") - copies_out).cast("long").alias("copies_on_hand"),
+        F.when(F.col("total_copies").isNotNull(), (copies_out >= 1) & (copies_out > F.col("total_copies"))).alias("over_lent"),
+    )
+
+
+BOOK_AVAILABILITY_SQL = """
+WITH b AS (SELECT DISTINCT book_id, title, total_copies FROM books),
+o AS (SELECT book_id, count(*)::BIGINT AS n FROM (SELECT DISTINCT * FROM loans)
+      WHERE loan_date <= DATE '2026-08-05' AND (return_date IS NULL OR return_date > DATE '2026-08-05') GROUP BY 1)
+SELECT b.book_id, title, total_copies, coalesce(n, 0)::BIGINT AS copies_out,
+       (total_copies - coalesce(n, 0))::BIGINT AS copies_on_hand,
+       CASE WHEN total_copies IS NOT NULL THEN coalesce(n, 0) >= 1 AND coalesce(n, 0) > total_copies END AS over_lent
+FROM b LEFT JOIN o USING (book_id)
+"""
+
+
+def reader_late_streaks(lib: Lending) -> DataFrame:
+    """Longest run of late returns per reader, in order of return date and loan id.
+
+    A streak is known by the number of on-time returns before it. They are
+    counted within a day first and then over the reader's days, so a reader
+    with a great many loans is not ordered in a single task.
+    """
+    returns = (
+        lib.distinct("loans", "reader_id", "due_date", "return_date", "status")
+        .where(is_returned() & F.col("return_date").isNotNull())
+        .select("loan_id", "reader_id", "return_date", F.when(is_late(), 1).otherwise(0).alias("late"))
+    )
+    within = F.sum(1 - F.col("late")).over(Window.partitionBy("reader_id", "return_date").orderBy("loan_id"))
+    earlier = Window.partitionBy("reader_id").orderBy("return_date").rowsBetween(Window.unboundedPreceding, -1)
+    days = returns.groupBy("reader_id", "return_date").agg(F.sum(1 - F.col("late")).alias("on_time")).select(
+        "reader_id", "return_date", F.coalesce(F.sum("on_time").over(earlier), F.lit(0)).alias("before"))
+    return (
+        returns.withColumn("within", within).join(days, ["reader_id", "return_date"])
+        .groupBy("reader_id", (F.col("before") + F.col("within")).alias("streak")).agg(F.sum("late").alias("n"))
+        .groupBy("reader_id").agg(F.max("n").alias("longest_streak")).where("longest_streak > 0")
+        .join(reader_names(lib).select("reader_id", "reader_name"), "reader_id")
+        .select("reader_id", "reader_name", "longest_streak")
+        .orderBy(F.desc("longest_streak"), "reader_id")
+    )
+
+
+READER_LATE_STREAKS_SQL = """
+WITH l AS (SELECT loan_id, reader_id, return_date, coalesce(return_date > due_date, false) AS late
+           FROM (SELECT DISTINCT * FROM loans) WHERE status = 'returned' AND return_date IS NOT NULL),
+s AS (SELECT reader_id, late, sum(CASE WHEN late THEN 0 ELSE 1 END) OVER (PARTITION BY reader_id ORDER BY return_date, loan_id) AS streak FROM l),
+n AS (SELECT reader_id, streak, count(*)::BIGINT AS n FROM s WHERE late GROUP BY 1, 2),
+r AS (SELECT DISTINCT reader_id, first_name || ' ' || last_name AS reader_name FROM readers)
+SELECT reader_id, reader_name, max(n) AS longest_streak FROM n JOIN r USING (reader_id) GROUP BY 1, 2 ORDER BY 3 DESC, 1
+"""

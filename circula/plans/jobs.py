@@ -338,3 +338,11 @@ def overdue_rate_by_tenure(spark: SparkSession, location: str) -> DataFrame:
 
 def unpaid_fines_aging(spark: SparkSession, location: str) -> DataFrame:
     return analysis.unpaid_fines_aging(read_table(spark, location, "fines"))
+
+
+def book_availability(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.book_availability(read_lending(spark, location))
+
+
+def reader_late_streaks(spark: SparkSession, location: str) -> DataFrame:
+    return analysis.reader_late_streaks(read_lending(spark, location))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import replace
+
 import pytest
 
 from circula.operators import analysis, dashboard, metrics, rules
 from circula.sources.tables import read_lending
-from tests.conftest import assert_same, data_dir, duck_for
+from tests.conftest import assert_same, clean_tables, data_dir, duck_for
 
 CASES = [
     ("overdue_pct", lambda lib: metrics.overdue_pct(lib), metrics.OVERDUE_PCT_SQL, True),
@@ -56,3 +59,16 @@ def test_top_reader_names_by_genre(spark):
     location = data_dir("odd")
     df = analysis.top_reader_names_by_genre(read_lending(spark, location))
     assert_same(df, duck_for(location), analysis.TOP_READER_NAMES_BY_GENRE_SQL, ordered=True)
+
+
+def test_availability_and_streaks_by_hand(spark):
+    # Made-up loans: reader 1 returns late, late, on time, late; reader 2 is late twice on one day.
+    d = dt.date
+    rows = [(i, 1, reader, d(2026, 1, 1), d(2026, 1, 15), back, "returned") for i, reader, back in [
+        (1, 1, d(2026, 1, 16)), (2, 1, d(2026, 1, 17)), (3, 1, d(2026, 1, 10)), (4, 1, d(2026, 1, 18)), (5, 2, d(2026, 1, 20)), (6, 2, d(2026, 1, 20))]]
+    rows += [(7 + i, 2, 2, d(2026, 2, 1), d(2026, 2, 15), None, "active") for i in range(2)] + [(9, 2, 2, d(2026, 2, 1), None, d(2026, 8, 5), "returned")]
+    clean = clean_tables(spark)
+    lib = replace(clean, loans=spark.createDataFrame(rows, clean.loans.schema))
+    assert [tuple(r) for r in analysis.reader_late_streaks(lib).collect()] == [(1, "Kim Lake", 3), (2, "Sam Hill", 2)]
+    got = {r.book_id: (r.copies_out, r.copies_on_hand, r.over_lent) for r in analysis.book_availability(lib).collect()}
+    assert got == {1: (0, 2, False), 2: (2, -1, True)}
