@@ -4,35 +4,25 @@
   built-in aggregate whose sketches are merged in partial aggregation, so a
   month's readers never meet in one task. Repeated loans rows do not change a
   count of distinct readers, so no deduplication pass is needed.
-* Most-loaned titles: loans are counted per book (exact, partial
-  aggregation), then titles are summarized with a weighted Misra-Gries
-  frequent-items summary per partition.
-  Each partition keeps at most k counters; a counter undercounts its title
-  by at most n_p / (k + 1), where n_p is the partition's row count. Summing
-  the per-partition counters (an ordinary distributed aggregate) therefore
-  undercounts any title by at most N / (k + 1) in total. With k = 2000 that
-  is below 0.001 * N; the shuffle carries at most k rows per partition.
+* Most-loaned titles: a frequent-items sketch (`approx_top_k`), also built in
+  and merged in partial aggregation, so titles are never shuffled to be
+  counted. With m tracked items a count is off by at most 3.5 / m of all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from circula.functions.columns import month_of
-from circula.operators.reports import loans_per_book
 from circula.sources.tables import Lending
 
 # Relative standard deviation of the HyperLogLog++ sketches (1%); the 5%
 # bound on every month is five standard deviations.
 DISTINCT_RSD = 0.01
 
-# Counters per partition of the frequent-items summary: error <= N / (k + 1).
-FREQUENT_COUNTERS = 2000
+# Items the frequent-items sketch keeps: errors stay below 0.0004 of all rows.
+TRACKED_ITEMS = 10_000
 
 
 def approx_monthly_active_readers(loans: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -50,54 +40,15 @@ FROM loans GROUP BY 1 ORDER BY 1
 """
 
 
-def _reduce(counts: dict, k: int) -> dict:
-    """Keep at most k counters: subtract the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {t: c - cut for t, c in counts.items() if c > cut}
-
-
-def _misra_gries(k: int):
-    """mapInArrow body: (item, weight) batches in, at most k (item, count) rows out."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict = {}
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            grouped = pa.table(batch).group_by("item").aggregate([("weight", "sum")])
-            for item, w in zip(grouped.column("item").to_pylist(), grouped.column("weight_sum").to_pylist()):
-                counts[item] = counts.get(item, 0) + w
-            counts = _reduce(counts, k)
-        if counts:
-            yield pa.RecordBatch.from_pydict(
-                {"item": list(counts), "count": pc.cast(pa.array(list(counts.values())), pa.int64())},
-                schema=pa.schema([("item", pa.string()), ("count", pa.int64())]),
-            )
-
-    return run
-
+def frequent_items(items: DataFrame, column: str, n: int = 10, tracked: int = TRACKED_ITEMS) -> DataFrame:
+    """item, count: the n most frequent values of a column, estimated in one pass. NULLs do not count."""
+    top = items.where(F.col(column).isNotNull()).agg(
+        F.call_function("approx_top_k", F.col(column), F.lit(n), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top"))
 
-def frequent_items(items: DataFrame, k: int = FREQUENT_COUNTERS) -> DataFrame:
-    """item, count: merged Misra-Gries counters of an (item, weight) frame.
 
-    Each count undercounts the item's total weight by at most W / (k + 1),
-    W being the total weight; items absent from the result weigh at most that.
-    """
-    summaries = items.select(F.col("item").cast("string"), F.col("weight").cast("long")).mapInArrow(
-        _misra_gries(k), "item string, count bigint"
-    )
-    return summaries.groupBy("item").agg(F.sum("count").cast("long").alias("count"))
-
-
-def approx_top_books(lib: Lending, n: int = 10, k: int = FREQUENT_COUNTERS) -> DataFrame:
+def approx_top_books(lib: Lending, n: int = 10) -> DataFrame:
     """Estimated n most-loaned titles (times_loaned within 0.001 of all loans counted)."""
-    titles = lib.distinct("books", "title").where(F.col("title").isNotNull())
-    per_book = loans_per_book(lib).join(titles, "book_id")
-    counts = frequent_items(per_book.select(F.col("title").alias("item"), F.col("n_loans").alias("weight")), k)
-    return (
-        counts.select(F.col("item").alias("title"), F.col("count").alias("times_loaned"))
-        .orderBy(F.desc("times_loaned"), F.asc("title"))
-        .limit(n)
-    )
+    loans = lib.distinct("loans", "book_id").join(lib.distinct("books", "title"), "book_id")
+    return frequent_items(loans, "title", n).select(
+        F.col("item").alias("title"), F.col("count").alias("times_loaned")).orderBy(F.desc("times_loaned"), "title")

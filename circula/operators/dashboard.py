@@ -40,7 +40,7 @@ def _cards(loans_count: DataFrame, unpaid: DataFrame) -> DataFrame:
 def dashboard_kpis(lib: Lending) -> DataFrame:
     """Total loans and total unpaid fine amount, each over its own table."""
     loans = lib.loans.select("loan_id").distinct().agg(F.count("*").alias("total_loans"))
-    unpaid = lib.distinct("fines", "amount", "paid").agg(F.sum(_unpaid()).alias("unpaid_amount"))
+    unpaid = lib.distinct("fines", "amount", "paid").where(F.col("paid") == F.lit(False)).agg(F.sum("amount").alias("unpaid_amount"))
     return _cards(loans, unpaid)
 
 
@@ -93,27 +93,10 @@ def filter_by_genre(lib: Lending, genres: Sequence[str]) -> Lending:
 def genre_filtered_kpis(lib: Lending, genres: Sequence[str] = ("История",)) -> DataFrame:
     """The headline cards restricted to chosen genre names.
 
-    Loans and unpaid fines are first aggregated per book, then the per-book
-    figures are joined to the chosen books, so no raw loan row is shuffled by
-    book and hot books cannot skew a task.
+    The filter comes first: only loans of the chosen books, and fines of those
+    loans, are deduplicated and summed.
     """
-    books = lib.distinct("books", "genre_id").join(selected_genre_ids(lib, genres), "genre_id", "left_semi")
-    loans = lib.distinct("loans", "book_id")
-    per_book_loans = loans.groupBy("book_id").agg(F.count("*").alias("total_loans"))
-    per_book_unpaid = (
-        lib.distinct("fines", "loan_id", "amount", "paid")
-        .where(F.col("paid") == F.lit(False))
-        .groupBy("loan_id")
-        .agg(F.sum("amount").alias("unpaid"))
-        .join(loans, "loan_id")
-        .groupBy("book_id")
-        .agg(F.sum("unpaid").alias("unpaid_amount"))
-    )
-    chosen = books.select("book_id")
-    return _cards(
-        per_book_loans.join(chosen, "book_id", "left_semi").agg(F.sum("total_loans").alias("total_loans")),
-        per_book_unpaid.join(chosen, "book_id", "left_semi").agg(F.sum("unpaid_amount").alias("unpaid_amount")),
-    )
+    return dashboard_kpis(filter_by_genre(lib, genres))
 
 
 GENRE_FILTERED_KPIS_SQL = """

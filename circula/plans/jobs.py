@@ -5,6 +5,7 @@ jobs read what they need lazily and return a DataFrame; nothing runs until
 the caller collects or writes the result. Jobs that write (tables, CSV
 datasets, streaming sinks) do so when called, into a fresh folder under the
 session's shared checkpoint folder, and return a summary or what they wrote.
+Jobs with an `out_dir` go on from what an earlier call left there.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circula.operators import analysis, approx, dashboard, integrity, late_returns, metrics, reports, rules
+from circula.operators import analysis, approx, dashboard, demand, integrity, late_returns, metrics, reports, rules
 from circula.plans import maintain, publish
 from circula.schema import TABLES
 from circula.session import run_concurrently, run_dir
@@ -122,15 +123,15 @@ def derive_loan_status(spark: SparkSession, location: str) -> DataFrame:
     return rules.derive_loan_status(read_table(spark, location, "loans"))
 
 
-def assess_fines(spark: SparkSession, location: str) -> DataFrame:
+def assess_fines(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
     """Assess fines for late returns and append them, with new ids, to a fines table.
 
-    The table, in this run's folder, holds the stored fines and the new ones;
+    The table, in `out_dir` or this run's folder, holds the stored fines and the new ones;
     ids continue after the largest stored fine id. Returns loan_id, amount, issued_date.
     """
     assessed = rules.assess_fines(read_table(spark, location, "loans"))
     appended = maintain.append_assessed_fines(
-        read_table(spark, location, "fines"), assessed, f"{run_dir(spark, 'fines')}/fines", "assessed"
+        read_table(spark, location, "fines"), assessed, f"{out_dir or run_dir(spark, 'fines')}/fines", "assessed"
     )
     return appended.select("loan_id", F.col("amount").cast("decimal(18,2)").alias("amount"), "issued_date")
 
@@ -261,15 +262,15 @@ def bucket_loans_by_reader(spark: SparkSession, location: str) -> DataFrame:
     return maintain.bucket_lending_tables(read_lending(spark, location), run_dir(spark, "bucketed"))
 
 
-def load_lending_tables(spark: SparkSession, location: str) -> DataFrame:
-    """Validate the tables at `location` as one batch and load them into an empty store."""
-    return maintain.load_lending_tables(read_lending(spark, location), run_dir(spark, "store"), "initial")
+def load_lending_tables(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Validate the tables at `location` as one batch and load them into the store in `out_dir`, or an empty one."""
+    return maintain.load_lending_tables(read_lending(spark, location), out_dir or run_dir(spark, "store"), "initial")
 
 
-def refresh_loan_status(spark: SparkSession, location: str) -> DataFrame:
-    """Refresh statuses as of the reporting day into a new version of the loans table."""
+def refresh_loan_status(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh statuses as of the reporting day in the loans table in `out_dir`, or in a new one."""
     return maintain.refresh_loan_status(
-        spark, run_dir(spark, "loans_versions"), seed=table_path(location, "loans")
+        spark, out_dir or run_dir(spark, "loans_versions"), seed=table_path(location, "loans")
     )
 
 
@@ -289,26 +290,26 @@ def export_bi_bundle(spark: SparkSession, location: str) -> DataFrame:
 
 # --- streaming -------------------------------------------------------------
 
-def stream_monthly_loans(spark: SparkSession, location: str) -> DataFrame:
-    d = run_dir(spark, "stream_monthly_loans")
+def stream_monthly_loans(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    d = out_dir or run_dir(spark, "stream_monthly_loans")
     loans = streaming.stream_table(spark, table_path(location, "loans"), "loans")
     return streaming.run_monthly_loans(loans, f"{d}/sink", f"{d}/checkpoint")
 
 
-def stream_assess_fines(spark: SparkSession, location: str) -> DataFrame:
-    d = run_dir(spark, "stream_assess_fines")
+def stream_assess_fines(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    d = out_dir or run_dir(spark, "stream_assess_fines")
     loans = streaming.stream_table(spark, table_path(location, "loans"), "loans")
     return streaming.run_assess_fines(loans, f"{d}/sink", f"{d}/checkpoint")
 
 
-def stream_dedupe_loans(spark: SparkSession, location: str) -> DataFrame:
-    d = run_dir(spark, "stream_dedupe_loans")
+def stream_dedupe_loans(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    d = out_dir or run_dir(spark, "stream_dedupe_loans")
     loans = streaming.stream_table(spark, table_path(location, "loans"), "loans")
     return streaming.run_dedupe_loans(loans, f"{d}/sink", f"{d}/checkpoint")
 
 
-def stream_dashboard_kpis(spark: SparkSession, location: str) -> DataFrame:
-    d = run_dir(spark, "stream_dashboard_kpis")
+def stream_dashboard_kpis(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    d = out_dir or run_dir(spark, "stream_dashboard_kpis")
     loans = streaming.stream_table(spark, table_path(location, "loans"), "loans")
     fines = streaming.stream_table(spark, table_path(location, "fines"), "fines")
     return streaming.run_dashboard_kpis(loans, fines, f"{d}/sink", f"{d}/checkpoint")
@@ -346,3 +347,15 @@ def book_availability(spark: SparkSession, location: str) -> DataFrame:
 
 def reader_late_streaks(spark: SparkSession, location: str) -> DataFrame:
     return analysis.reader_late_streaks(read_lending(spark, location))
+
+
+def book_shortages(spark: SparkSession, location: str) -> DataFrame:
+    return demand.book_shortages(read_lending(spark, location))
+
+
+def reader_retention(spark: SparkSession, location: str) -> DataFrame:
+    return demand.reader_retention(read_table(spark, location, "loans"))
+
+
+def loans_by_reader_join_check(spark: SparkSession, location: str) -> DataFrame:
+    return maintain.loans_by_reader_join_check(read_lending(spark, location), run_dir(spark, "reader_check"))

@@ -5,26 +5,27 @@ that a job stopped half-way can simply be run again:
 
 * a loaded or appended batch goes to its own folder (`batch=<id>`), which a
   rerun overwrites instead of adding to;
-* an update or merge writes a new version of the table, tagged with what it
-  applied (see `circula.sources.storage`), and a rerun finds the tag.
+* an update or merge writes a new version of the table, or of the months it
+  changes, tagged with what it applied (see `circula.sources.storage`), and a
+  rerun finds the tag.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from circula.functions.columns import month_of
+from circula.functions.columns import days_between, estimated_bytes, full_name, month_of
 from circula.operators import integrity
 from circula.operators.ids import assign_ids
-from circula.operators.rules import loan_status
-from circula.schema import AS_OF, SCHEMAS, TABLES, column_names
-from circula.session import run_concurrently
+from circula.operators.rules import assess_fines, loan_status
+from circula.schema import AS_OF, FINE_PER_DAY, FOREIGN_KEYS, KEYS, SCHEMAS, TABLES, column_names
+from circula.session import run_concurrently, shared_dir
 from circula.sources import storage
 from circula.sources.tables import Lending, read_table, table_path
 
@@ -117,33 +118,63 @@ def dedupe_lending_tables(lib: Lending, out_dir: str) -> DataFrame:
 
 # --- physical layout -------------------------------------------------------
 
+# Bytes of stored data per bucket, and the range of bucket counts.
+BUCKET_BYTES = 1024**3
+MIN_BUCKETS, MAX_BUCKETS = 16, 65_536
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for a table, from its size: a power of two, so that counts of different tables fit together."""
+    wanted = -(-estimated_bytes(df) // BUCKET_BYTES)
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (wanted - 1).bit_length()))
+
+
 def write_bucketed(df: DataFrame, name: str, key: str, buckets: int, path: str) -> DataFrame:
     """Store `df` as a catalog table bucketed and sorted by `key`; read it back.
 
     Later joins and aggregations on `key` between tables bucketed the same
-    way read co-located buckets and skip the shuffle.
+    way read co-located buckets and skip the shuffle. Rows are brought together
+    by bucket first, so a bucket has few files; adaptive execution divides a
+    bucket with a heavy key among several tasks.
     """
-    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+    (df.hint("rebalance", buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
      .option("path", path).saveAsTable(name))
     return df.sparkSession.table(name)
 
 
-def bucket_lending_tables(lib: Lending, out_dir: str, buckets: int = 16) -> DataFrame:
+def bucket_lending_tables(lib: Lending, out_dir: str, buckets: int | None = None) -> DataFrame:
     """Loans by reader_id, a loans copy by book_id and books by genre_id.
 
-    Returns the reader_id copy as read back.
+    Returns the reader_id copy as read back. The bucket count follows from
+    each table's size unless it is given.
     """
     copies = [
         (lib.loans, "loans_by_reader", "reader_id"),
         (lib.loans, "loans_by_book", "book_id"),
         (lib.books, "books_by_genre", "genre_id"),
     ]
-    by_reader, _, _ = run_concurrently(
-        [partial(write_bucketed, df, name, key, buckets, f"{out_dir}/{name}") for df, name, key in copies]
-    )
+    by_reader, _, _ = run_concurrently([
+        partial(write_bucketed, df, name, key, buckets or bucket_count(df), f"{out_dir}/{name}") for df, name, key in copies
+    ])
     return by_reader.select(*column_names("loans"))
 
 
+def loans_by_reader_join_check(lib: Lending, out_dir: str, buckets: int | None = None) -> DataFrame:
+    """Loans per reader from the copy laid out by reader_id, beside those from `loans` itself.
+
+    The copy is grouped and joined in its buckets; the readers are brought to
+    them. Equal counts in every row show that the copy is complete.
+    """
+    buckets = buckets or bucket_count(lib.loans)
+    copy = write_bucketed(lib.loans, "loans_by_reader_check", "reader_id", buckets, f"{out_dir}/loans_by_reader")
+    readers = lib.readers.select("reader_id", full_name().alias("reader_name")).repartition(buckets, "reader_id").distinct()
+    counts = lambda loans, name: loans.groupBy("reader_id").agg(F.count("*").alias(name))
+    joined = readers.join(counts(copy, "copy_loans").hint("merge"), "reader_id", "left").join(
+        counts(lib.loans, "table_loans"), "reader_id", "left")
+    return joined.where("copy_loans is not null or table_loans is not null").select(
+        "reader_id", "reader_name", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("copy_loans", "table_loans")))
+
+
 # --- validated load --------------------------------------------------------
 
 def load_lending_tables(batch: Lending, store_dir: str, batch_id: str) -> DataFrame:
@@ -186,6 +217,53 @@ def _other_batches(spark: SparkSession, root: str, table: str, batch_id: str) ->
     return spark.read.schema(stored).parquet(root).where(F.col("batch") != batch_id).drop("batch")
 
 
+# --- loading what is right of a further batch -------------------------------
+
+def load_further_batch(batch: Mapping[str, DataFrame], store_dir: str, refused_dir: str, batch_id: str) -> DataFrame:
+    """Append the rows of a batch that fit the stored tables; keep the others apart.
+
+    `batch` maps table names to distinct rows. A row is accepted if its id is
+    new, it breaks no rule of its own and what it refers to is stored, by this
+    batch or before. Refused rows go to `refused_dir` with the rules they
+    break. A table's part that is stored completely is left as it is on a
+    rerun. Returns table_name, row_key, accepted.
+    """
+    results = []
+    for t in (t for t in TABLES if t in batch):
+        spark, key = batch[t].sparkSession, KEYS[t]
+        stored, refused = f"{store_dir}/{t}/batch={batch_id}", f"{refused_dir}/{t}/batch={batch_id}"
+        if not storage.exists(spark, f"{stored}/_SUCCESS"):
+            tagged = _tag_further(batch[t], t, store_dir, batch_id).checkpoint()
+            tagged.where(F.size("broken") > 0).write.mode("overwrite").parquet(refused)
+            tagged.where(F.size("broken") == 0).drop("broken").write.mode("overwrite").parquet(stored)
+        for path, accepted in ((stored, True), (refused, False)):
+            rows = spark.read.schema(SCHEMAS[t]).parquet(path)
+            results.append(rows.select(F.lit(t).alias("table_name"), F.col(key).alias("row_key"), F.lit(accepted).alias("accepted")))
+    return reduce(DataFrame.unionByName, results)
+
+
+def _tag_further(rows: DataFrame, table: str, store_dir: str, batch_id: str) -> DataFrame:
+    """Adds `broken`: the rules each row breaks, as 'rule:column'.
+
+    Stored keys are first cut down to those that the batch names, so that a
+    small batch is sent to the large stored table and not the other way round.
+    """
+    spark = rows.sparkSession
+    shared_dir(spark)
+    named = lambda keys, column: keys.join(rows.select(column).distinct(), column, "left_semi").distinct()
+    broken = [F.when(violation, F.lit(f"{rule}:{c}")) for rule, c, violation in integrity.row_rules(table)]
+    key, columns = KEYS[table], rows.columns
+    taken = named(_other_batches(spark, f"{store_dir}/{table}", table, batch_id).select(key), key)
+    rows_with = rows.join(taken.withColumn("_taken", F.lit(True)), key, "left")
+    broken.append(F.when(F.col("_taken"), F.lit(f"unique:{key}")))
+    for child, fk, parent, pk in FOREIGN_KEYS:
+        if child == table:
+            found = named(read_stored(spark, store_dir, parent).select(F.col(pk).alias(fk)), fk)
+            rows_with = rows_with.join(found.withColumn(f"_found_{fk}", F.lit(True)), fk, "left")
+            broken.append(F.when(F.col(fk).isNotNull() & F.col(f"_found_{fk}").isNull(), F.lit(f"foreign_key:{fk}")))
+    return rows_with.select(*columns, F.array_compact(F.array(*broken)).alias("broken"))
+
+
 # --- appending a batch of new loans ----------------------------------------
 
 def append_loan_batch(stored_dir: str, batch: DataFrame, batch_id: str,
@@ -228,29 +306,66 @@ def append_assessed_fines(existing: DataFrame, assessed: DataFrame, fines_dir: s
     return spark.read.schema(SCHEMAS["fines"]).parquet(path)
 
 
-# --- refreshing loan statuses ----------------------------------------------
+# --- updating stored loans ---------------------------------------------------
+
+def current_loans(spark: SparkSession, table_root: str) -> DataFrame:
+    """The stored loans, each month in its newest version."""
+    paths = storage.current_partitions(spark, table_root).values()
+    return spark.read.schema(SCHEMAS["loans"]).parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS["loans"])
+
+
+def store_loans(loans: DataFrame, table_root: str, tag: str) -> None:
+    """Store loans by month of the loan date; months that `loans` lacks stay as they are."""
+    storage.commit_version(loans.withColumn("loan_month", month_of("loan_date")), table_root, tag, "loan_month")
+
+
+def _of_months_with(loans: DataFrame, changed: DataFrame) -> DataFrame:
+    """All loans of the months in which `changed` has a loan; there is one value per calendar month."""
+    months = [r.m for r in changed.select(month_of("loan_date").alias("m")).distinct().collect()]
+    month = F.coalesce(month_of("loan_date"), F.lit(""))
+    return loans.where(month.isin([m or "" for m in months]))
+
 
 def refresh_loan_status(spark: SparkSession, table_root: str, as_of: dt.date = AS_OF,
                         seed: str | None = None) -> DataFrame:
     """Recompute each loan's status as of a day and store the updated loans.
 
-    Reads the current version of the loans table at `table_root` (or `seed`,
-    a Parquet path, while the table has no version yet), writes a new version
-    in which every distinct row carries its new status, and returns
-    loan_id, old_status, new_status for the rows whose status text changed.
-    A rerun with the same day finds nothing to change.
+    Updates the loans table at `table_root`; while it is empty, the distinct
+    rows of `seed`, a Parquet path, fill it. Only months with a changed status
+    are written. Returns loan_id, old_status, new_status for the rows whose
+    status text changed. A rerun with the same day finds nothing to change.
     """
-    current = storage.current_path(spark, table_root) or seed
-    loans = spark.read.schema(SCHEMAS["loans"]).parquet(current).distinct()
-    with_new = loans.withColumn("new_status", loan_status(as_of))
-    changes = with_new.where(~F.col("status").eqNullSafe(F.col("new_status"))).select(
-        "loan_id", F.col("status").alias("old_status"), "new_status"
-    )
-    if changes.limit(1).count() or storage.current_path(spark, table_root) is None:
-        updated = with_new.select(*[c if c != "status" else F.col("new_status").alias("status")
-                                    for c in column_names("loans")])
-        storage.commit_version(updated, table_root, f"status-{as_of.isoformat()}")
-    return changes
+    first = not storage.current_partitions(spark, table_root)
+    loans = spark.read.schema(SCHEMAS["loans"]).parquet(seed).distinct() if first and seed else current_loans(spark, table_root)
+    changed = loans.withColumn("new_status", loan_status(as_of)).where(~F.col("status").eqNullSafe(F.col("new_status")))
+    rewritten = loans if first else _of_months_with(loans, changed)
+    if first or not rewritten.isEmpty():
+        store_loans(rewritten.withColumn("status", loan_status(as_of)), table_root, f"status-{as_of.isoformat()}")
+    return changed.select("loan_id", F.col("status").alias("old_status"), "new_status")
+
+
+def record_returns(returns: DataFrame, loans_root: str, fines_dir: str, batch_id: str, rate: str = FINE_PER_DAY) -> DataFrame:
+    """Close the stored loans of a batch of returns and fine the late ones.
+
+    `returns` has loan_id and return_date; the first of several returns of a
+    loan counts, and those of unknown loans are left out. Loans are updated
+    month by month and fines appended with new ids; each of the two steps is
+    done once per batch id, so a rerun after a stop does what is missing.
+    Returns loan_id, return_date, days_late, fine_amount.
+    """
+    spark = returns.sparkSession
+    back = returns.groupBy("loan_id").agg(F.min("return_date").alias("_back"))
+    if not storage.has_tag(spark, loans_root, batch_id):
+        loans = current_loans(spark, loans_root)
+        months = _of_months_with(loans, loans.join(back, "loan_id", "left_semi"))
+        store_loans(months.join(back, "loan_id", "left").select(
+            "loan_id", "book_id", "reader_id", "loan_date", "due_date", F.coalesce("_back", "return_date").alias("return_date"),
+            F.when(F.col("_back").isNotNull(), F.lit("returned")).otherwise(F.col("status")).alias("status")), loans_root, batch_id)
+    closed = current_loans(spark, loans_root).join(back, "loan_id", "left_semi")
+    append_assessed_fines(spark.createDataFrame([], SCHEMAS["fines"]), assess_fines(closed, rate), fines_dir, batch_id)
+    late = F.greatest(days_between("return_date", "due_date"), F.lit(0))  # skips the NULL of an unknown due date
+    return closed.select("loan_id", "return_date", late.alias("days_late"),
+                         (F.lit(rate).cast("decimal(10,2)") * late).cast("decimal(18,2)").alias("fine_amount"))
 
 
 # --- merging monthly counts ------------------------------------------------
@@ -301,6 +416,12 @@ DEDUPE_LENDING_TABLES_SQL = "\nUNION ALL\n".join(
 
 STORED_LOANS_SQL = "SELECT * FROM loans"
 
+LOANS_BY_READER_JOIN_CHECK_SQL = """
+WITH n AS (SELECT reader_id, count(*)::BIGINT AS n FROM loans GROUP BY 1)
+SELECT reader_id, reader_name, n AS copy_loans, n AS table_loans
+FROM (SELECT DISTINCT reader_id, first_name || ' ' || last_name AS reader_name FROM readers) JOIN n USING (reader_id)
+"""
+
 REFRESH_LOAN_STATUS_SQL = """
 WITH l AS (SELECT DISTINCT * FROM loans),
 n AS (SELECT loan_id, status AS old_status,

@@ -6,6 +6,9 @@ changes the table writes a complete new version; a version counts only once
 its `_SUCCESS` marker exists, so a job stopped half-way leaves no visible
 partial version. The tag names the change (a batch id, an as-of date), which
 lets a rerun see that its change is already in and do nothing twice.
+
+A version may hold only some partitions of the table, such as the months that
+changed; the newest version of each partition is then the current one.
 """
 
 from __future__ import annotations
@@ -60,15 +63,31 @@ def has_tag(spark: SparkSession, root: str, tag: str) -> bool:
     return any(t == tag for _, t in versions(spark, root))
 
 
-def commit_version(df: DataFrame, root: str, tag: str) -> str:
-    """Write `df` as the next version of the table at `root`; returns its folder."""
+def commit_version(df: DataFrame, root: str, tag: str, partition: str | None = None) -> str:
+    """Write `df` as the next version of the table at `root`; returns its folder.
+
+    With `partition`, the version has one folder per value of that column and
+    replaces these values only.
+    """
     spark = df.sparkSession
     vs = versions(spark, root)
     path = version_path(root, (vs[-1][0] + 1) if vs else 1, tag)
-    df.write.mode("overwrite").parquet(path)
+    if partition:
+        df.hint("rebalance", partition).write.mode("overwrite").partitionBy(partition).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
+def current_partitions(spark: SparkSession, root: str) -> dict[str, str]:
+    """The newest folder of every partition of a table that is versioned by partition."""
+    newest = {}
+    for number, tag in versions(spark, root):
+        path = version_path(root, number, tag)
+        newest |= {name: f"{path}/{name}" for name in list_dirs(spark, path)}
+    return newest
+
+
 def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
     """The latest version of a table, or an empty frame of `schema`."""
     path = current_path(spark, root)

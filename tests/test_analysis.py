@@ -7,7 +7,7 @@ from dataclasses import replace
 
 import pytest
 
-from circula.operators import analysis, dashboard, metrics, rules
+from circula.operators import analysis, dashboard, demand, metrics, rules
 from circula.sources.tables import read_lending
 from tests.conftest import assert_same, clean_tables, data_dir, duck_for
 
@@ -44,6 +44,8 @@ CASES = [
     ("overdue_rate_by_genre", analysis.overdue_rate_by_genre, analysis.OVERDUE_RATE_BY_GENRE_SQL, True),
     ("overdue_rate_by_tenure", analysis.overdue_rate_by_tenure, analysis.OVERDUE_RATE_BY_TENURE_SQL, True),
     ("unpaid_fines_aging", lambda lib: analysis.unpaid_fines_aging(lib.fines), analysis.UNPAID_FINES_AGING_SQL, True),
+    ("book_shortages", demand.book_shortages, demand.BOOK_SHORTAGES_SQL, True),
+    ("reader_retention", lambda lib: demand.reader_retention(lib.loans), demand.READER_RETENTION_SQL, True),
 ]
 
 
@@ -72,3 +74,16 @@ def test_availability_and_streaks_by_hand(spark):
     assert [tuple(r) for r in analysis.reader_late_streaks(lib).collect()] == [(1, "Kim Lake", 3), (2, "Sam Hill", 2)]
     got = {r.book_id: (r.copies_out, r.copies_on_hand, r.over_lent) for r in analysis.book_availability(lib).collect()}
     assert got == {1: (0, 2, False), 2: (2, -1, True)}
+
+
+def test_shortages_and_retention_by_hand(spark):
+    # Made-up loans of book 1 (two copies): both out on 3 and 4 January; one loan comes back on its first day.
+    d = dt.date
+    rows = [(1, 1, 1, d(2025, 1, 1), None, d(2025, 1, 5), "returned"), (2, 1, 2, d(2025, 1, 3), None, d(2025, 1, 9), "returned"),
+            (3, 1, 2, d(2025, 1, 3), None, d(2025, 1, 3), "returned"), (4, 1, 1, d(2025, 3, 31), None, d(2025, 4, 1), "returned")]
+    clean = clean_tables(spark)
+    lib = replace(clean, loans=spark.createDataFrame(rows, clean.loans.schema))
+    assert [tuple(r) for r in demand.book_shortages(lib).collect()] == [(1, "Harbour", 2, 2, 2)]
+    assert [tuple(r) for r in demand.book_shortages(lib, d(2025, 1, 4), d(2025, 1, 4)).collect()] == [(1, "Harbour", 2, 1, 2)]
+    got = [(r.cohort_month, r.months_since, r.active_readers, str(r.retained_pct)) for r in demand.reader_retention(lib.loans).collect()]
+    assert got == [("2025-01", 0, 2, "100.00"), ("2025-01", 2, 1, "50.00")]

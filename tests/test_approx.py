@@ -39,11 +39,11 @@ def test_top_books_within_bounds(spark, scale):
 
 
 def test_frequent_items_bound_with_few_counters(spark):
-    # Skewed made-up items: one heavy item and a long tail, with only 5 counters.
-    rows = [("heavy", 1)] * 400 + [(f"t{i % 300}", 1) for i in range(600)] + [("mid", 1)] * 150
-    df = spark.createDataFrame(rows, "item string, weight long").repartition(4)
-    k = 5
-    got = {r.item: r["count"] for r in approx.frequent_items(df, k).collect()}
-    total = len(rows)
-    assert 400 - total / (k + 1) <= got["heavy"] <= 400
-    assert 150 - total / (k + 1) <= got.get("mid", 0) <= 150
+    # Skewed made-up items: two heavy items and a long tail of more items than the sketch tracks.
+    rows = [("heavy",)] * 4000 + [(f"t{i % 3000}",) for i in range(6000)] + [("mid",)] * 1500 + [(None,)] * 9000
+    df = spark.createDataFrame(rows, "item string").repartition(4)
+    tracked = 100
+    got = {r.item: r["count"] for r in approx.frequent_items(df, "item", 2, tracked).collect()}
+    slack = 11_500 * 3.5 / tracked
+    assert got.keys() == {"heavy", "mid"}
+    assert abs(got["heavy"] - 4000) <= slack and abs(got["mid"] - 1500) <= slack

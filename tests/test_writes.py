@@ -17,7 +17,7 @@ from circula.schema import SCHEMAS, TABLES
 from circula.sources import storage
 from circula.sources.csv import export_csv, read_csv_dataset
 from circula.sources.tables import Lending, read_lending
-from tests.conftest import clean_tables, data_dir
+from tests.conftest import assert_same, clean_tables, data_dir, duck_for
 
 
 def _parts(path):
@@ -78,11 +78,14 @@ def test_versioned_table_and_refresh_rerun(spark, tmp_path):
     first = maintain.refresh_loan_status(spark, root, dt.date(2026, 8, 5), seed=seed).count()
     assert first > 0
     assert maintain.refresh_loan_status(spark, root, dt.date(2026, 8, 5), seed=seed).count() == 0
-    stored = spark.read.parquet(storage.current_path(spark, root))
+    stored = maintain.current_loans(spark, root)
     assert stored.count() == spark.read.parquet(seed).distinct().count()
     assert stored.where(~F.col("status").isin("returned", "overdue", "active")).count() == 0
     later = maintain.refresh_loan_status(spark, root, dt.date(2026, 9, 1), seed=seed)
     assert later.where(F.col("new_status") != "overdue").count() == 0
+    newest = storage.list_dirs(spark, storage.current_path(spark, root))
+    assert 0 < len(newest) < len(storage.current_partitions(spark, root))  # months without a change are not written
+    assert maintain.current_loans(spark, root).drop("status").exceptAll(stored.drop("status")).isEmpty()
 
 
 def test_upsert_any_split_and_rerun(spark, tmp_path):
@@ -227,3 +230,46 @@ def test_one_bad_file_among_good_ones_fails(spark, tmp_path, change):
             bad.write.mode("append").parquet(f"{loc}/{t}.parquet")
     with pytest.raises(Exception, match="(?i)due_date|merge"):
         maintain.read_lending_tables(spark, loc)
+
+
+def test_copy_by_reader_is_grouped_and_joined_as_it_lies(spark, tmp_path):
+    lib = read_lending(spark, data_dir("odd"))
+    out = maintain.loans_by_reader_join_check(lib, str(tmp_path))
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert_same(out, duck_for(data_dir("odd")), maintain.LOANS_BY_READER_JOIN_CHECK_SQL, ordered=False)
+    assert plan.count("Exchange hashpartitioning(reader_id") == 2  # readers, and loans for the comparison
+
+
+def test_further_batch_keeps_what_fits(spark, tmp_path):
+    store, refused, clean = str(tmp_path / "s"), str(tmp_path / "r"), clean_tables(spark)
+    maintain.load_lending_tables(clean, store, "first")
+    day = dt.date(2026, 7, 1)
+    # Made-up rows: a stored id, a reader without a date, loans of new and refused readers, fines of new and refused loans.
+    batch = {
+        "readers": [(1, "Kim", "Lake", None, None, day), (3, "Lou", "Fen", None, None, day), (4, "Max", "Dale", None, None, None)],
+        "loans": [(10, 1, 3, day, day, None, "active"), (11, 1, 4, day, day, None, "active"), (12, 9, 1, day, day, None, "lost")],
+        "fines": [(5, 10, 1, day, False), (6, 11, 1, day, False)],
+    }
+    frames = {t: spark.createDataFrame(rows, SCHEMAS[t]) for t, rows in batch.items() if t != "fines"}
+    frames["fines"] = spark.createDataFrame(batch["fines"], "fine_id long, loan_id long, amount int, issued_date date, paid boolean").withColumn(
+        "amount", F.col("amount").cast("decimal(10,2)"))
+    want = [("fines", 5, True), ("fines", 6, False), ("loans", 10, True), ("loans", 11, False), ("loans", 12, False),
+            ("readers", 1, False), ("readers", 3, True), ("readers", 4, False)]
+    for _ in range(2):
+        assert sorted(tuple(r) for r in maintain.load_further_batch(frames, store, refused, "next").collect()) == want
+    assert maintain.read_stored(spark, store, "loans").count() == clean.loans.count() + 1
+    broken = {r.loan_id: sorted(r.broken) for r in spark.read.parquet(f"{refused}/loans").collect()}
+    assert broken == {11: ["foreign_key:reader_id"], 12: ["foreign_key:book_id", "status_domain:status"]}
+
+
+def test_returns_close_loans_and_fine_once(spark, tmp_path):
+    loans, fines = str(tmp_path / "loans"), str(tmp_path / "fines")
+    d = dt.date
+    rows = [(1, 1, 1, d(2026, 6, 1), d(2026, 6, 15), None, "active"), (2, 1, 1, d(2026, 6, 20), None, None, "overdue"), (3, 1, 1, d(2026, 5, 1), d(2026, 5, 15), None, "lost")]
+    maintain.store_loans(spark.createDataFrame(rows, SCHEMAS["loans"]), loans, "initial")
+    returns = spark.createDataFrame([(1, d(2026, 6, 18)), (1, d(2026, 6, 19)), (2, d(2026, 7, 1)), (99, d(2026, 7, 1))], "loan_id long, return_date date")
+    for _ in range(2):
+        out = sorted((r.loan_id, r.return_date, r.days_late, str(r.fine_amount)) for r in maintain.record_returns(returns, loans, fines, "july").collect())
+        assert out == [(1, d(2026, 6, 18), 3, "30.00"), (2, d(2026, 7, 1), 0, "0.00")]
+    assert {r.loan_id: r.status for r in maintain.current_loans(spark, loans).collect()} == {1: "returned", 2: "returned", 3: "lost"}
+    assert [(r.fine_id, r.loan_id, str(r.amount), r.paid) for r in maintain.read_stored(spark, str(tmp_path), "fines").collect()] == [(1, 1, "30.00", False)]
