@@ -231,9 +231,9 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batches:
-            lists = [x or [] for x in part["tokens"].to_pylist()]
-            offsets = np.r_[0, np.cumsum([len(x) for x in lists], dtype=np.int64)]
-            texts = codec(data).decode(np.array([i for x in lists for i in x], np.int32), offsets)
+            lengths = pc.fill_null(pc.list_value_length(part["tokens"]), 0).to_numpy(zero_copy_only=False)
+            offsets = np.r_[0, np.cumsum(lengths, dtype=np.int64)]
+            texts = codec(data).decode(part["tokens"].flatten().to_numpy(zero_copy_only=False), offsets)
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(texts, pa.string())], ["doc_id", "text"])
 
     return encoded.select(F.col("doc_id").cast("long"), "tokens").mapInArrow(run, "doc_id long, text string")

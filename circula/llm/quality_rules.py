@@ -21,8 +21,10 @@ WINDOW = 3
 MIN_WORDS = 50
 SYMBOLS = "#*$%&|<>"
 
-# Rows of the sample on which costs and rejections are measured.
+# The sample on which costs and rejections are measured: so many rows, of texts
+# up to so many bytes, so that it takes at most 64 MB.
 SAMPLE_ROWS = 2_000
+SAMPLE_TEXT_BYTES = 32 * 1024
 
 
 def _without_spaces(text: Column) -> Column:
@@ -128,7 +130,8 @@ def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     words = F.array_remove(F.split("text", f"[{SPACES}]+"), "")
     texts = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     rejects = rules()
-    sample = docs.sparkSession.createDataFrame(texts.select("text").take(sample_rows), "text string")  # reads few partitions
+    short = texts.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES).select("text")
+    sample = docs.sparkSession.createDataFrame(short.take(sample_rows), "text string")  # reads few partitions
     order = cascade_order(sample.withColumn("words", words).select("text", *counts).checkpoint(), rejects)
     counted = texts.withColumn("words", words).select("row", "text", *counts)
     failed = counted.withColumn("base_failed", base_failed())
