@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,7 +120,6 @@ def with_quality(docs: DataFrame, model: Discriminant) -> DataFrame:
     @F.pandas_udf("double")
     def scored(texts):
         encoded = (t.encode() if isinstance(t, str) else b"" for t in texts)
-        import pandas as pd
         return pd.Series(model.score(np.array([statistics(t) for t in encoded]).reshape(-1, STATISTICS)))
 
     return docs.withColumn("quality_score", scored("text"))
