@@ -15,6 +15,7 @@ from circula.operators import metrics, reports, rules
 from circula.schema import AS_OF
 from circula.session import run_concurrently
 from circula.sources.csv import export_csv, read_csv_dataset
+from circula.sources.storage import scratch_dir
 from circula.sources.tables import Lending, materialize_distinct
 
 # The six datasets of the BI bundle: (name, builder, bounded size).
@@ -43,17 +44,18 @@ def export_dataset(df: DataFrame, path: str, single_file: bool = False) -> DataF
 def export_bi_bundle(lib: Lending, out_dir: str) -> DataFrame:
     """Write the six BI datasets as CSV folders under `out_dir`; dataset, row_count.
 
-    The tables are deduplicated once into `out_dir/_distinct` and all six
-    datasets are built from that copy, concurrently.
+    The tables are deduplicated once into a temporary copy and all six
+    datasets are built from it, concurrently.
     """
     spark = lib.loans.sparkSession
-    lib = materialize_distinct(lib, f"{out_dir}/_distinct", ("genres", "books", "readers", "loans", "fines"))
 
-    def export(name, build, bounded):
+    def export(tables, name, build, bounded):
         # Data lines are counted on the written files, read back in parallel per part file.
-        return name, export_dataset(build(lib), f"{out_dir}/{name}", single_file=bounded).count()
+        return name, export_dataset(build(tables), f"{out_dir}/{name}", single_file=bounded).count()
 
-    rows = run_concurrently([partial(export, *item) for item in BI_BUNDLE])
+    with scratch_dir(spark, out_dir) as copy:
+        tables = materialize_distinct(lib, copy, ("genres", "books", "readers", "loans", "fines"))
+        rows = run_concurrently([partial(export, tables, *item) for item in BI_BUNDLE])
     return _summary(spark, rows, "dataset", "row_count")
 
 
@@ -70,23 +72,26 @@ SQL_REPORTS = (
 )
 
 
+# Columns that none of these reports reads.
+UNREPORTED = ("isbn", "total_copies", "author_id", "email", "phone", "country", "issued_date")
+
+
 def sql_report_suite(lib: Lending, out_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Run the fourteen reports, save each as a table named after it; report, row_count.
 
-    The tables are deduplicated once into `out_dir/_distinct` and every
-    report reads that copy; the reports run concurrently.
+    The tables are deduplicated once into a temporary copy with the columns
+    that reports use, and every report reads it; the reports run concurrently.
     """
     spark = lib.loans.sparkSession
-    lib = materialize_distinct(
-        lib, f"{out_dir}/_distinct", ("genres", "publishers", "books", "readers", "loans", "fines")
-    )
 
-    def run(name):
+    def run(tables, name):
         build = getattr(reports, name)
-        df = build(lib, as_of) if name == "reader_tenure_segments" else build(lib)
+        df = build(tables, as_of) if name == "reader_tenure_segments" else build(tables)
         return name, save_table(df, name, f"{out_dir}/{name}").count()
 
-    rows = run_concurrently([partial(run, name) for name in SQL_REPORTS])
+    with scratch_dir(spark, out_dir) as copy:
+        tables = materialize_distinct(lib, copy, ("genres", "publishers", "books", "readers", "loans", "fines"), UNREPORTED)
+        rows = run_concurrently([partial(run, tables, name) for name in SQL_REPORTS])
     return _summary(spark, rows, "report", "row_count")
 
 

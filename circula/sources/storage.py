@@ -14,6 +14,9 @@ changed; the newest version of each partition is then the current one.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,6 +34,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+@contextmanager
+def scratch_dir(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under `parent` for intermediate tables, deleted when the block ends."""
+    path = f"{parent}/_scratch-{uuid.uuid4().hex}"
+    fs, jpath = _fs(spark, path)
+    fs.mkdirs(jpath)
+    try:
+        yield path
+    finally:
+        fs.delete(jpath, True)
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of `path` (empty if it does not exist)."""
     fs, jpath = _fs(spark, path)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from circula.schema import KEYS, SCHEMAS, TABLES
 from circula.session import run_concurrently
@@ -80,21 +81,24 @@ def read_lending(spark: SparkSession, location: str, deduplicated: bool = False)
     return Lending(**{t: read_table(spark, location, t) for t in TABLES}, deduplicated=deduplicated)
 
 
-def materialize_distinct(lib: Lending, out_dir: str, tables: tuple[str, ...] = TABLES) -> Lending:
+def materialize_distinct(lib: Lending, out_dir: str, tables: tuple[str, ...] = TABLES,
+                         unused: tuple[str, ...] = ()) -> Lending:
     """Write the distinct rows of `tables` under `out_dir` once and read them back.
 
     Jobs that run many reports over the same tables deduplicate once instead
     of once per report; the written tables also cut the lineage, so a lost
     executor never forces the deduplication to run again. Tables not listed
-    are deduplicated lazily, so every table of the result is distinct.
+    are deduplicated lazily, so every table of the result is distinct. Columns
+    named in `unused` are neither shuffled nor written.
     """
-    spark = lib.loans.sparkSession
-    run_concurrently([partial(_write_rows, lib, t, table_path(out_dir, t)) for t in tables])
+    kept = {t: StructType([f for f in SCHEMAS[t] if f.name not in unused]) for t in tables}
+    run_concurrently([partial(_write_rows, lib, t, kept[t].names, table_path(out_dir, t)) for t in tables])
+    read = lib.loans.sparkSession.read
     return Lending(
-        **{t: read_table(spark, out_dir, t) if t in tables else lib.rows(t) for t in TABLES},
+        **{t: read.schema(kept[t]).parquet(table_path(out_dir, t)) if t in tables else lib.rows(t) for t in TABLES},
         deduplicated=True,
     )
 
 
-def _write_rows(lib: Lending, table: str, path: str) -> None:
-    lib.rows(table).write.mode("overwrite").parquet(path)
+def _write_rows(lib: Lending, table: str, columns: list[str], path: str) -> None:
+    lib.distinct(table, *columns).write.mode("overwrite").parquet(path)

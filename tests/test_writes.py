@@ -70,6 +70,7 @@ def test_bi_bundle_counts(spark, tmp_path):
     counts = {r.dataset: r.row_count for r in out.collect()}
     assert counts["top_books"] == 10 and counts["loans_full"] == lib.loans.distinct().count()
     assert counts["monthly_loans"] == reports.monthly_loans(lib).count()
+    assert set(os.listdir(tmp_path / "bundle")) == set(counts)  # the temporary copy is gone
 
 
 def test_versioned_table_and_refresh_rerun(spark, tmp_path):
