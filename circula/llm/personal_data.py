@@ -88,14 +88,18 @@ SPOKEN_EMAIL = re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}{AT}[\w-]{{1,63}}(?:{DOT
 GROUP = re.compile(r"[+(]{0,2}[0-9]+")
 
 
-def candidates(text: str) -> list[tuple[int, int, str, tuple[str, ...]]]:
-    """Segments of a short piece of text that may be personal data, with whole-segment features."""
+def candidates(text: str, first: int = 0, last: int | None = None) -> list[tuple[int, int, str, tuple[str, ...]]]:
+    """Segments of `text[first:last]` that may be personal data, with whole-segment features.
+
+    The features also look at the characters around the stretch.
+    """
+    last = len(text) if last is None else last
     found = []
-    for m in SPOKEN_EMAIL.finditer(text):
+    for m in SPOKEN_EMAIL.finditer(text, first, last):
         top = re.split(r"[^A-Za-z0-9-]+", m[0].rstrip("])"))[-1]
         features = ("bias", f"top={min(len(top), 5)}", f"top_letters={top.isalpha()}", f"bare_at={'@' in m[0]}")
         found.append((*m.span(), "email", features))
-    groups = [m.span() for m in GROUP.finditer(text)]
+    groups = [m.span() for m in GROUP.finditer(text, first, last)]
     for i, (start, _) in enumerate(groups):
         for j in range(i, min(i + MAX_GROUPS, len(groups))):
             end = groups[j][1]
@@ -124,23 +128,24 @@ def _add(a: float, b: float) -> float:
     return high + math.log1p(math.exp(low - high)) if low > -math.inf else high
 
 
-def best_spans(text: str, weights: dict) -> list[Span]:
-    """The highest-scoring set of segments that do not overlap; all other characters score zero."""
-    spans = candidates(text)
+def best_spans(text: str, weights: dict, first: int = 0, last: int | None = None) -> list[Span]:
+    """The highest-scoring set of segments of `text[first:last]` that do not overlap; all other characters score zero."""
+    spans = candidates(text, first, last)
     ending: dict[int, list] = {}
     for (start, end, kind, _), score in zip(spans, _scores(spans, weights)):
         ending.setdefault(end, []).append((score, start, kind))
-    best, back = [0.0] * (len(text) + 1), [None] * (len(text) + 1)
-    for at in range(1, len(text) + 1):
-        best[at] = best[at - 1]
+    points = sorted({at for start, end, *_ in spans for at in (start, end)})
+    total, best, back = 0.0, {}, {}
+    for at in points:
         for score, start, kind in ending.get(at, ()):
-            if best[start] + score > best[at]:
-                best[at], back[at] = best[start] + score, (start, at, kind)
-    chosen, at = [], len(text)
-    while at > 0:
-        if back[at]:
+            if best[start] + score > total:
+                total, back[at] = best[start] + score, (start, at, kind)
+        best[at] = total
+    chosen, free = [], len(text)
+    for at in reversed(points):
+        if at <= free and at in back:
             chosen.append(back[at])
-        at = back[at][0] if back[at] else at - 1
+            free = back[at][0]
     return chosen[::-1]
 
 
@@ -219,25 +224,39 @@ PLACES = re.compile(r"[0-9+(][0-9 ().+-]{5,}[0-9]|[\[(] ?at ?[\])]|@")
 AROUND = 140  # characters kept on either side of a spoken "at": a name and its host fit
 
 
-def find_spans(text: str, weights: dict) -> tuple[list[Span], list[Span]]:
-    """Spans of the exact patterns, and those with the field's additions, which never overlap them."""
-    base = pattern_spans(text)
-    added, done, k = [], 0, 0
+def _free_stretches(text: str, base: list[Span]) -> Iterator[tuple[int, int]]:
+    """What the pattern spans leave free of each place that may hold other forms, from left to right."""
+    windows, k = [], 0
     for place in PLACES.finditer(text):
-        spoken = not place[0][-1].isdigit()
-        start, end = (place.start() - AROUND, place.end() + AROUND) if spoken else (place.start() - 1, place.end() + 1)
-        start, end = max(start, done, 0), min(end, len(text))
-        while k < len(base) and base[k][1] <= place.start():
+        start, end = place.span()
+        while k < len(base) and base[k][1] <= start:
             k += 1
-        if place.start() < done or k < len(base) and base[k][0] < place.end() and base[k][1] >= place.end():
-            continue  # already searched, or wholly found by the patterns
-        if not spoken and sum(c.isdigit() for c in place[0]) < 7:
+        if k < len(base) and base[k][0] <= start and end <= base[k][1]:
+            continue  # wholly found by a pattern
+        if not place[0][-1].isdigit():
+            start, end = max(start - AROUND, 0), min(end + AROUND, len(text))
+        elif sum(c.isdigit() for c in place[0]) < 7:
             continue
-        for a, b, kind in best_spans(text[start:end], weights):
-            a, b = a + start, b + start
-            if not any(x < b and a < y for x, y, _ in base):
-                added.append((a, b, kind))
-                done = b
+        while windows and start <= windows[-1][1]:  # one search, so that no form is cut where windows meet
+            before = windows.pop()
+            start, end = min(start, before[0]), max(end, before[1])
+        windows.append((start, end))
+    at, k = 0, 0
+    for start, end in windows:
+        at = max(at, start)
+        while k < len(base) and base[k][0] < end:
+            if at < base[k][0]:
+                yield at, base[k][0]
+            at = max(at, base[k][1])
+            k += 1
+        if at < end:
+            yield at, end
+
+
+def find_spans(text: str, weights: dict) -> tuple[list[Span], list[Span]]:
+    """Spans of the exact patterns, and those with the field's additions, which never overlap them."""
+    base = pattern_spans(text)
+    added = [span for stretch in _free_stretches(text, base) for span in best_spans(text, weights, *stretch)]
     return base, sorted(base + added, key=lambda s: (s[0], KINDS.index(s[2])))
 
 

@@ -52,6 +52,24 @@ def test_other_forms_are_added_and_numbers_left_alone(spark):
     assert find_personal_data(docs.limit(0)).collect() == []
 
 
+def test_numbers_beside_pattern_spans_are_found():
+    weights = trained_weights()
+    # Made-up numbers and addresses.
+    phone, address, abroad, local = "+1 (826) 555-4081", "190.137.223.204", "+44 20 7946 0958", "(020) 555-0134"
+    for parts in ([(phone, "phone"), (address, "ip")], [(address, "ip"), (phone, "phone")], [(local, "phone"), (abroad, "phone")],
+                  [(local, "phone"), (address, "ip"), (local, "phone")], [("ann (at) site (dot) org", "email"), (local, "phone"), (address, "ip")]):
+        text, want = "", []
+        for value, kind in parts:
+            text += " " * bool(text)
+            want.append((len(text), len(text) + len(value), kind))
+            text += value
+        assert find_spans(text, weights)[1] == want, text
+    for gap in range(100, 150):  # a number at the edge of what is searched around a spoken "at"
+        text = f"ann (at) site (dot) org {'x' * gap} (020) 555-0134"
+        assert [text[a:b] for a, b, _ in find_spans(text, weights)[1]] == ["ann (at) site (dot) org", local]
+    assert find_spans(f"2024-08-06 {address}", weights)[1] == [(11, 26, "ip")]
+
+
 ODD = ["", " ", "  a  b ", "a\n\nb", "日本 🎉 é", "\x00", "x" * 3000, "one two two three. One!", "ünï cödé words  and more"]
 
 
