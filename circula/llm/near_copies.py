@@ -19,6 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from circula.llm.batches import text_slices, utf8
 from circula.llm.components import connected_components
@@ -67,14 +68,17 @@ def simhash(texts: list[bytes], shingle_words: int = SHINGLE_WORDS) -> np.ndarra
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """`(doc_id, fingerprint)` of every row; the fingerprint is a signed long with the same bits."""
+    """`(doc_id, fingerprint)` of every row; the fingerprint is a signed long with the same bits.
+
+    `doc_id` may be of any type.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
             prints = simhash(utf8(part["text"]), shingle_words).view(np.int64)
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(prints)], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint long")
+    return docs.select("doc_id", "text").mapInArrow(run, StructType([docs.schema["doc_id"], StructField("fingerprint", LongType())]))
 
 
 def _anchors(half: Column) -> Column:
@@ -176,6 +180,16 @@ def _in_pieces(members: DataFrame, piece_rows: int) -> DataFrame:
     return members.join(crowded, "anchor", "left").select("anchor", F.explode(pieces).alias("piece"), "fingerprint", "first_doc")
 
 
+def _linked(distinct: DataFrame, max_distance: int = MAX_DISTANCE, piece_rows: int = ANCHOR_PIECE) -> DataFrame:
+    """`(fingerprint, component_id)` for `distinct(fingerprint, first_doc)`: the smallest `first_doc` reachable over links."""
+    members = _in_pieces(_at_anchors(distinct), piece_rows)
+    links = (members.repartition("anchor", "piece").sortWithinPartitions("anchor", "piece")
+             .mapInArrow(_links_at_anchors(max_distance), "a long, b long"))
+    roots = connected_components(links)
+    return distinct.join(roots, distinct.first_doc == roots.node, "left").select(
+        "fingerprint", F.coalesce("root", "first_doc").alias("component_id"))
+
+
 def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE,
                      piece_rows: int = ANCHOR_PIECE) -> DataFrame:
     """`(doc_id, fingerprint, component_id)` for every row of `docs(doc_id, text)`.
@@ -191,26 +205,28 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_di
     if not 0 <= max_distance <= 3:
         raise ValueError("the anchors cover distances of 0 to 3 bits")
     shared_dir(docs.sparkSession)
-    prints = fingerprints(docs, shingle_words).checkpoint()
+    prints = fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words).checkpoint()
     distinct = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("first_doc")).checkpoint()
-    members = _in_pieces(_at_anchors(distinct), piece_rows)
-    links = (members.repartition("anchor", "piece").sortWithinPartitions("anchor", "piece")
-             .mapInArrow(_links_at_anchors(max_distance), "a long, b long"))
-    roots = connected_components(links)
-    groups = distinct.join(roots, distinct.first_doc == roots.node, "left").select(
-        "fingerprint", F.coalesce("root", "first_doc").alias("component_id"))
+    groups = _linked(distinct, max_distance, piece_rows)
     return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """Keeps one document per group of near-copies: the one with the smallest doc_id.
+    """Keeps one row per group of near-copies: the one with the smallest doc_id.
 
-    Of rows that repeat this doc_id one is kept. Rows without a doc_id stay.
+    Rows are told apart by doc_id and text together, so different texts with
+    the same doc_id both stay. A row without a doc_id is kept only if no row of
+    its group has one. NULL texts count as empty.
     """
-    groups = near_copy_groups(docs.where("doc_id is not null"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    shared_dir(docs.sparkSession)
+    doc_id = F.col("doc_id").cast("long")
+    key = F.unhex(F.sha2(F.concat(F.coalesce(doc_id.cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit(""))), 256))
+    rows = docs.select(F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), key.alias("key")).alias("doc_id"), "text")
+    first = fingerprints(rows).groupBy("fingerprint").agg(F.min("doc_id").alias("row")).checkpoint()
+    groups = _linked(first.select("fingerprint", F.col("fingerprint").alias("first_doc")))
+    kept = first.join(groups, "fingerprint").groupBy("component_id").agg(F.min("row").alias("row")).select("row.key")
+    return (docs.select(F.struct("*").alias("row"), key.alias("key")).join(kept, "key", "left_semi")
+            .dropDuplicates(["key"]).select("row.*"))
 
 
 def group_near_copies(spark: SparkSession, location: str) -> DataFrame:

@@ -87,10 +87,22 @@ def test_odd_rows(spark):
     assert got == [(3, 3), (7, 7), (7, 7), (9, 7), (None, 7)]
     kept = without_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted((r.doc_id for r in kept.collect()), key=str) == [3, 7, None]
+    assert sorted(r.doc_id for r in kept.collect()) == [3, 7]  # the row without a doc_id is a copy of 7
     assert near_copy_groups(docs.limit(0)).collect() == []
 
 
+def test_one_row_stays_per_group_whatever_the_ids(spark, rows):
+    # Made-up ids: some name several texts, some are missing.
+    mixed = [(None if i % 5 == 0 else i % 40, t) for i, (_, t) in enumerate(rows)] * 2
+    group = {t: g for (_, t), (_, _, g) in zip(rows, sorted(plain_groups(rows), key=lambda r: [d for d, _ in rows].index(r[0])))}
+    least = {}
+    for d, t in mixed:
+        least[group[t]] = min(least.get(group[t], (True, 0)), (d is None, d or 0))
+    kept = without_near_copies(spark.createDataFrame(mixed, "doc_id long, text string").repartition(4)).collect()
+    assert sorted(group[r.text] for r in kept) == sorted(least)
+    assert all((r.doc_id is None, r.doc_id or 0) == least[group[r.text]] for r in kept)
+
+
 def test_simhash_is_the_majority_of_shingle_hashes():
     texts = ["a b c d e", "Straße GROSS é", "", "x"]
     assert simhash([t.encode() for t in texts]).tolist() == [plain_simhash(t) for t in texts]
