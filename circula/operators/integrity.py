@@ -102,15 +102,15 @@ def orphan_values(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> Data
     return per_value.join(keys, fk, "left_anti")
 
 
+def check_foreign_key(child: DataFrame, fk: str, parent: DataFrame, pk: str, table: str) -> DataFrame:
+    """Rows of the child table `table` whose reference finds no parent."""
+    counts = orphan_values(child, fk, parent, pk).agg(F.coalesce(F.sum("n"), F.lit(0)).alias(fk))
+    return _rows(table, "foreign_key", counts, [fk])
+
+
 def check_foreign_keys(lib: Lending) -> DataFrame:
     """Child rows whose reference finds no parent, on the six foreign keys."""
-    frames = []
-    for child, fk, parent, pk in FOREIGN_KEYS:
-        counts = orphan_values(lib.table(child), fk, lib.table(parent), pk).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).alias(fk)
-        )
-        frames.append(_rows(child, "foreign_key", counts, [fk]))
-    return _union(frames)
+    return _union([check_foreign_key(lib.table(child), fk, lib.table(parent), pk, child) for child, fk, parent, pk in FOREIGN_KEYS])
 
 
 def check_status_domain(loans: DataFrame) -> DataFrame:
@@ -184,8 +184,7 @@ def tag_rows(lib: Lending, table: str) -> DataFrame:
 
     Key rules join the rows to per-value sets (repeated keys, orphan
     references), each built by an aggregate, so no raw row is matched against
-    another raw row; references to the heaviest parents (a group card) take a
-    broadcast path instead of one shuffle task.
+    another raw row.
     """
     df = lib.table(table)
     tags: list[Column] = [_tag(not_null_violation(c), "not_null", c) for c in REQUIRED[table]]

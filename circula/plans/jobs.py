@@ -123,16 +123,20 @@ def derive_loan_status(spark: SparkSession, location: str) -> DataFrame:
     return rules.derive_loan_status(read_table(spark, location, "loans"))
 
 
-def assess_fines(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+def assess_fines(spark: SparkSession, location: str, out_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
     """Assess fines for late returns and append them, with new ids, to a fines table.
 
     The table, in `out_dir` or this run's folder, holds the stored fines and the new ones;
-    ids continue after the largest stored fine id. Returns loan_id, amount, issued_date.
+    ids continue after the largest stored fine id. Called again with other loans, it fines
+    those that no earlier call has fined. `batch_id` names the call; by default it follows from
+    the assessed fines, so a rerun appends nothing twice. Returns loan_id, amount, issued_date.
     """
+    fines_dir = f"{out_dir or run_dir(spark, 'fines')}/fines"
     assessed = rules.assess_fines(read_table(spark, location, "loans"))
-    appended = maintain.append_assessed_fines(
-        read_table(spark, location, "fines"), assessed, f"{out_dir or run_dir(spark, 'fines')}/fines", "assessed"
-    )
+    if out_dir:
+        batch_id = batch_id or maintain.rows_name(assessed)
+        assessed = maintain.not_fined_before(assessed, fines_dir, batch_id)
+    appended = maintain.append_assessed_fines(read_table(spark, location, "fines"), assessed, fines_dir, batch_id or "assessed")
     return appended.select("loan_id", F.col("amount").cast("decimal(18,2)").alias("amount"), "issued_date")
 
 
@@ -262,9 +266,14 @@ def bucket_loans_by_reader(spark: SparkSession, location: str) -> DataFrame:
     return maintain.bucket_lending_tables(read_lending(spark, location), run_dir(spark, "bucketed"))
 
 
-def load_lending_tables(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the tables at `location` as one batch and load them into the store in `out_dir`, or an empty one."""
-    return maintain.load_lending_tables(read_lending(spark, location), out_dir or run_dir(spark, "store"), "initial")
+def load_lending_tables(spark: SparkSession, location: str, out_dir: str | None = None, batch_id: str | None = None) -> DataFrame:
+    """Validate the tables at `location` as one batch and load them into the store in `out_dir`, or an empty one.
+
+    `batch_id` names the load; by default it follows from the rows.
+    """
+    if out_dir is None:
+        return maintain.load_lending_tables(read_lending(spark, location), run_dir(spark, "store"), batch_id or "initial")
+    return maintain.load_lending_tables(read_lending(spark, location), out_dir, batch_id)
 
 
 def refresh_loan_status(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,8 @@ Stored tables live in folders the caller names. Every write is idempotent so
 that a job stopped half-way can simply be run again:
 
 * a loaded or appended batch goes to its own folder (`batch=<id>`), which a
-  rerun overwrites instead of adding to;
+  rerun overwrites instead of adding to; a load of several tables is shown to
+  readers as a whole (see `circula.sources.loads`);
 * an update or merge writes a new version of the table, or of the months it
   changes, tagged with what it applied (see `circula.sources.storage`), and a
   rerun finds the tag.
@@ -13,6 +14,7 @@ that a job stopped half-way can simply be run again:
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -24,9 +26,10 @@ from circula.functions.columns import days_between, estimated_bytes, full_name,
 from circula.operators import integrity
 from circula.operators.ids import assign_ids
 from circula.operators.rules import assess_fines, loan_status
-from circula.schema import AS_OF, FINE_PER_DAY, FOREIGN_KEYS, KEYS, SCHEMAS, TABLES, column_names
-from circula.session import run_concurrently, shared_dir
-from circula.sources import storage
+from circula.schema import AS_OF, FINE_PER_DAY, FOREIGN_KEYS, KEYS, SCHEMAS, TABLES, UNIQUE, column_names
+from circula.session import run_concurrently
+from circula.sources import loads, storage
+from circula.sources.loads import read_stored
 from circula.sources.tables import Lending, read_table, table_path
 
 LOAN_ORDER = ("loan_date", "reader_id", "book_id", "due_date", "return_date", "status")
@@ -177,44 +180,56 @@ def loans_by_reader_join_check(lib: Lending, out_dir: str, buckets: int | None =
 
 # --- validated load --------------------------------------------------------
 
-def load_lending_tables(batch: Lending, store_dir: str, batch_id: str) -> DataFrame:
+def load_lending_tables(batch: Lending, store_dir: str, batch_id: str | None = None) -> DataFrame:
     """Append all seven tables only if, with the stored rows, none breaks an integrity rule.
 
-    Keys must be new and references may point to stored rows.
-    Checks everything before writing anything; writes parents before
-    children and skips an empty fines batch. Each table's batch goes to
-    `<store>/<table>/batch=<batch_id>`, which a rerun overwrites, so every
-    incoming row is stored once however often the load is repeated.
+    Keys must be new and references may point to stored rows. Everything is
+    checked before anything is written; an empty fines batch is skipped.
+    Readers see the load whole or not at all (see `circula.sources.loads`), and
+    a load that is in is not repeated. Without a `batch_id`, the load is named
+    after its rows: the same rows are one load, others another.
     Returns table_name, rows_read, violations, written.
     """
     spark = batch.loans.sparkSession
-    # Stored rows passed the same rules, so what the two together break comes from the batch.
-    together = Lending(**{t: _other_batches(spark, f"{store_dir}/{t}", t, batch_id).unionByName(batch.table(t)) for t in TABLES})
-    per_table = {r["table_name"]: r["violations"]
-                 for r in integrity.violations_per_table(integrity.integrity_report(together)).collect()}
+    batch_id = batch_id or rows_name(*(batch.table(t) for t in TABLES))
+    report = _batch_report(batch, store_dir, batch_id)
+    per_table = {r["table_name"]: r["violations"] for r in integrity.violations_per_table(report).collect()}
     counts = {r["table_name"]: r["row_count"] for r in row_counts(batch).collect()}
-    clean = all(per_table.get(t, 0) == 0 for t in TABLES)
-    written = {}
-    for t in TABLES:
-        ok = clean and not (t == "fines" and counts[t] == 0)
-        if ok:
-            batch.table(t).write.mode("overwrite").parquet(f"{store_dir}/{t}/batch={batch_id}")
-        written[t] = ok
-    rows = [(t, counts[t], int(per_table.get(t, 0)), written[t]) for t in TABLES]
+    loaded = [t for t in TABLES if not (t == "fines" and counts[t] == 0)] if not any(per_table.values()) else []
+    if loaded:
+        loads.load_tables({t: batch.table(t) for t in loaded}, store_dir, batch_id)
+    rows = [(t, counts[t], int(per_table.get(t, 0)), t in loaded) for t in TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, violations bigint, written boolean")
 
 
-def read_stored(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
-    """All loaded batches of a stored table."""
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{store_dir}/{table}")
+def rows_name(*tables: DataFrame) -> str:
+    """A name that follows from the rows of the tables, in whatever order they come."""
+    marks = [df.agg(F.lit(i).alias("i"), F.count("*").alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("mark"))
+             for i, df in enumerate(tables)]
+    found = sorted(tuple(map(str, row)) for row in reduce(DataFrame.unionByName, marks).collect())
+    return f"rows-{hashlib.sha256(repr(found).encode()).hexdigest()[:24]}"
+
+
+def _batch_report(batch: Lending, store_dir: str, batch_id: str) -> DataFrame:
+    """What a batch breaks together with the stored rows, which are looked up by the keys it names.
+
+    The stored rows passed the same rules, so a fault always involves the batch.
+    """
+    wanted = [(batch.table(t).select(c), t, c) for t, c in UNIQUE]
+    wanted += [(batch.table(child).select(F.col(fk).alias(pk)), parent, pk) for child, fk, parent, pk in FOREIGN_KEYS]
+    known = run_concurrently([partial(loads.stored_values, values, store_dir, t, c, but=batch_id) for values, t, c in wanted])
+    unique = [integrity.check_unique(values.unionByName(stored), t, c) for (values, t, c), stored in zip(wanted, known[:len(UNIQUE)])]
+    references = [integrity.check_foreign_key(batch.table(child), fk, batch.table(parent).select(pk).unionByName(stored), pk, child)
+                  for (child, fk, parent, pk), stored in zip(FOREIGN_KEYS, known[len(UNIQUE):])]
+    return reduce(DataFrame.unionByName, [integrity.check_row_rules(batch), *unique, *references])
 
 
-def _other_batches(spark: SparkSession, root: str, table: str, batch_id: str) -> DataFrame:
-    """Stored rows of all batches but `batch_id`. Batch names are text: 1 and 01 differ."""
+def _other_batches(spark: SparkSession, root: str, table: str, *but: str) -> DataFrame:
+    """Stored rows of all batches but those named. Batch names are text: 1 and 01 differ."""
     if not storage.list_dirs(spark, root):
         return spark.createDataFrame([], SCHEMAS[table])
     stored = StructType([*SCHEMAS[table].fields, StructField("batch", StringType())])
-    return spark.read.schema(stored).parquet(root).where(F.col("batch") != batch_id).drop("batch")
+    return spark.read.schema(stored).parquet(root).where(~F.col("batch").isin(*but)).drop("batch")
 
 
 # --- loading what is right of a further batch -------------------------------
@@ -225,40 +240,34 @@ def load_further_batch(batch: Mapping[str, DataFrame], store_dir: str, refused_d
     `batch` maps table names to distinct rows. A row is accepted if its id is
     new, it breaks no rule of its own and what it refers to is stored, by this
     batch or before. Refused rows go to `refused_dir` with the rules they
-    break. A table's part that is stored completely is left as it is on a
-    rerun. Returns table_name, row_key, accepted.
+    break. Readers see all accepted rows at once. A table's part that is stored
+    completely is left as it is on a rerun. Returns table_name, row_key, accepted.
     """
-    results = []
-    for t in (t for t in TABLES if t in batch):
+    results, tables = [], [t for t in TABLES if t in batch]
+    for t in tables:
         spark, key = batch[t].sparkSession, KEYS[t]
         stored, refused = f"{store_dir}/{t}/batch={batch_id}", f"{refused_dir}/{t}/batch={batch_id}"
         if not storage.exists(spark, f"{stored}/_SUCCESS"):
             tagged = _tag_further(batch[t], t, store_dir, batch_id).checkpoint()
             tagged.where(F.size("broken") > 0).write.mode("overwrite").parquet(refused)
-            tagged.where(F.size("broken") == 0).drop("broken").write.mode("overwrite").parquet(stored)
+            loads.write_batch(tagged.where(F.size("broken") == 0).drop("broken"), store_dir, t, batch_id)
         for path, accepted in ((stored, True), (refused, False)):
             rows = spark.read.schema(SCHEMAS[t]).parquet(path)
             results.append(rows.select(F.lit(t).alias("table_name"), F.col(key).alias("row_key"), F.lit(accepted).alias("accepted")))
+    loads.finish_load(spark, store_dir, batch_id, tables)
     return reduce(DataFrame.unionByName, results)
 
 
 def _tag_further(rows: DataFrame, table: str, store_dir: str, batch_id: str) -> DataFrame:
-    """Adds `broken`: the rules each row breaks, as 'rule:column'.
-
-    Stored keys are first cut down to those that the batch names, so that a
-    small batch is sent to the large stored table and not the other way round.
-    """
-    spark = rows.sparkSession
-    shared_dir(spark)
-    named = lambda keys, column: keys.join(rows.select(column).distinct(), column, "left_semi").distinct()
+    """Adds `broken`: the rules each row breaks, as 'rule:column'."""
     broken = [F.when(violation, F.lit(f"{rule}:{c}")) for rule, c, violation in integrity.row_rules(table)]
     key, columns = KEYS[table], rows.columns
-    taken = named(_other_batches(spark, f"{store_dir}/{table}", table, batch_id).select(key), key)
+    taken = loads.stored_values(rows.select(key), store_dir, table, key, but=batch_id)
     rows_with = rows.join(taken.withColumn("_taken", F.lit(True)), key, "left")
     broken.append(F.when(F.col("_taken"), F.lit(f"unique:{key}")))
     for child, fk, parent, pk in FOREIGN_KEYS:
         if child == table:
-            found = named(read_stored(spark, store_dir, parent).select(F.col(pk).alias(fk)), fk)
+            found = loads.stored_values(rows.select(fk), store_dir, parent, pk, also=batch_id)
             rows_with = rows_with.join(found.withColumn(f"_found_{fk}", F.lit(True)), fk, "left")
             broken.append(F.when(F.col(fk).isNotNull() & F.col(f"_found_{fk}").isNull(), F.lit(f"foreign_key:{fk}")))
     return rows_with.select(*columns, F.array_compact(F.array(*broken)).alias("broken"))
@@ -306,6 +315,12 @@ def append_assessed_fines(existing: DataFrame, assessed: DataFrame, fines_dir: s
     return spark.read.schema(SCHEMAS["fines"]).parquet(path)
 
 
+def not_fined_before(assessed: DataFrame, fines_dir: str, batch_id: str) -> DataFrame:
+    """Assessed fines of loans that no other assessed batch in `fines_dir` has fined."""
+    earlier = _other_batches(assessed.sparkSession, fines_dir, "fines", "existing", batch_id)
+    return assessed.join(earlier.select("loan_id"), "loan_id", "left_anti")
+
+
 # --- updating stored loans ---------------------------------------------------
 
 def current_loans(spark: SparkSession, table_root: str) -> DataFrame:
@@ -348,13 +363,20 @@ def record_returns(returns: DataFrame, loans_root: str, fines_dir: str, batch_id
     """Close the stored loans of a batch of returns and fine the late ones.
 
     `returns` has loan_id and return_date; the first of several returns of a
-    loan counts, and those of unknown loans are left out. Loans are updated
-    month by month and fines appended with new ids; each of the two steps is
-    done once per batch id, so a rerun after a stop does what is missing.
+    loan counts. Returns of unknown loans and of loans that are back already are
+    left out, so a return that comes in two batches is fined once. Which returns
+    a batch closes is written down first, then loans are updated month by month
+    and fines appended with new ids. Each step is done once per batch id, so a
+    rerun after a stop does what is missing.
     Returns loan_id, return_date, days_late, fine_amount.
     """
     spark = returns.sparkSession
-    back = returns.groupBy("loan_id").agg(F.min("return_date").alias("_back"))
+    taken = f"{loans_root}/_returns/batch={batch_id}"
+    if not storage.exists(spark, f"{taken}/_SUCCESS"):
+        out = current_loans(spark, loans_root).where("return_date is null").select("loan_id")
+        first = returns.groupBy("loan_id").agg(F.min("return_date").alias("_back")).where("_back is not null")
+        first.join(out, "loan_id", "left_semi").write.mode("overwrite").parquet(taken)
+    back = spark.read.schema("loan_id long, _back date").parquet(taken)
     if not storage.has_tag(spark, loans_root, batch_id):
         loans = current_loans(spark, loans_root)
         months = _of_months_with(loans, loans.join(back, "loan_id", "left_semi"))
