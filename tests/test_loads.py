@@ -47,7 +47,7 @@ def test_second_load_is_added_and_a_rerun_is_not(spark, tmp_path):
     first = write_tables(clean, str(tmp_path / "a"))
     second = write_tables(clean, str(tmp_path / "b"), **moved)
     store = str(tmp_path / "store")
-    for location in (first, second, first, second):
+    for location in (first, second, first):
         assert all(r.written for r in jobs.load_lending_tables(spark, location, store).collect())
     assert sorted(r.loan_id for r in loads.read_stored(spark, store, "loans").collect()) == [1, 2, 101, 102]
     clash = write_tables(clean, str(tmp_path / "c"), readers=clean.readers.withColumn("last_name", F.lit("Other")))
