@@ -4,8 +4,9 @@ The model file is parsed here and rebuilt as a tokenizers model: its
 normaliser, the space marker, unigram scores or BPE merges, and byte fallback.
 Pieces of most models never reach over a space, so a text's encoding is that
 of its space-led words one after another, and each distinct word of a batch is
-encoded once. Every such word is also encoded by the sentencepiece library,
-and documents report whether both agree.
+encoded once. Every such word is also encoded by the sentencepiece library, as
+is the original of each text that the normaliser changes, and documents report
+whether both agree.
 """
 
 from __future__ import annotations
@@ -114,7 +115,7 @@ class PieceModel:
         """The changes to a text before its spaces are marked."""
         steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
         if self.trim_spaces:
-            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
+            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Replace(Regex(r"\A | \z"), "")]
         return normalizers.Sequence(steps) if steps else None
 
     def splits_at_spaces(self) -> bool:
@@ -140,12 +141,14 @@ class Codec:
         return self.normalizer.normalize_str(text) if self.normalizer else text
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Ids, offsets, and per text whether the sentencepiece library agrees.
+        """Ids, offsets, and per text whether the sentencepiece library, given the text as it is, agrees.
 
         Texts whose spaces stand alone between words are encoded by distinct
         words, others as a whole. The library encodes batches on several threads.
         """
-        texts = pa.array([self.normalize(t) for t in texts], pa.large_string())
+        given, texts = texts, [self.normalize(t) for t in texts]
+        changed = [i for i, (a, b) in enumerate(zip(given, texts)) if a != b]
+        texts = pa.array(texts, pa.large_string())
         odd = pc.match_substring_regex(texts, f"^$|^ |  | $|{MARK}") if self.words else pa.array([True] * len(texts), pa.bool_())
         plain = texts.filter(pc.invert(odd))
         split = pc.split_pattern(plain, " ")
@@ -164,7 +167,11 @@ class Codec:
         lists = pa.LargeListArray.from_arrays(pa.array(tokens.offsets.to_numpy()[by_word]), tokens.values)
         order = np.argsort(np.argsort(odd.to_numpy(zero_copy_only=False), kind="stable"))
         lists = pa.concat_arrays([lists, pa.array(ids, lists.type)]).take(pa.array(order))
-        return lists.values.to_numpy(), lists.offsets.to_numpy(), np.r_[wrong[1:] == wrong[:-1], np.array(agrees, bool)][order]
+        ids, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+        agrees = np.r_[wrong[1:] == wrong[:-1], np.array(agrees, bool)][order]
+        for i, peer in zip(changed, self.peer.encode([given[i] for i in changed], num_threads=1)):
+            agrees[i] = np.array_equal(ids[offsets[i]:offsets[i + 1]], peer)
+        return ids, offsets, agrees
 
     def _encode_words(self, words: list[str], at_once: int = 1000) -> tuple[pa.LargeListArray, np.ndarray]:
         """Ids of each word with its leading space, and whether the other library agrees.

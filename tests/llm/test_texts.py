@@ -84,7 +84,8 @@ def test_pieces_round_trip_and_parity(spark):
     assert encode_documents(docs.limit(0), default_model()).collect() == []
 
 
-def test_unigram_model_with_byte_fallback():
+@pytest.mark.parametrize("trims", [0, 1])
+def test_unigram_model_with_byte_fallback(trims):
     # A tiny model written by hand: pieces with scores, and all byte pieces.
     def message(*fields):
         out = b""
@@ -100,12 +101,13 @@ def test_unigram_model_with_byte_fallback():
     pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((f"<0x{i:02X}>", 0.0, 6) for i in range(256)),
               *((p, s, 1) for p, s in [("▁", -3.0), ("a", -4.0), ("b", -4.5), ("ab", -5.0), ("▁a", -4.2), ("▁ab", -7.5), ("ba", -5.5)])]
     data = b"".join(message((1, message((1, p.encode()), (2, s), (3, t)))) for p, s, t in pieces)
-    data += message((2, message((3, 1), (35, 1))), (3, message((3, 1), (4, 0))))
+    data += message((2, message((3, 1), (35, 1))), (3, message((3, 1), (4, trims))))
     codec, peer = Codec(data), sentencepiece.SentencePieceProcessor(model_proto=data)
-    texts = ["ab ba aab", "abba é ab", "b", "  a"]
+    texts = ["ab ba aab", "abba é ab", "b", "  a", "\na b\n", "  \n a  b \n  ", "\ta\t", "\u00a0a \u00a0b\u00a0", " ", "", "a\n b \n", "▁a ab"]
     ids, offsets, agrees = codec.encode(texts)
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == peer.encode(texts) and agrees.all()
-    assert codec.decode(ids, offsets) == texts
+    assert codec.decode(ids, offsets) == [codec.normalize(t).replace("▁", " ") for t in texts]
+    assert trims or codec.decode(ids, offsets)[:-1] == texts[:-1]
 
 
 def test_archive_round_trip_and_damage(spark, tmp_path):
