@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyarrow import fs
 
 # Bytes of text handled at once; a single longer text makes a slice of its own.
 SLICE_BYTES = 4 * 1024 * 1024
@@ -34,3 +35,14 @@ def utf8(column: pa.Array) -> list[bytes]:
 def strings(column: pa.Array) -> list[str]:
     """The texts of a string column; NULL becomes the empty text."""
     return pc.fill_null(column, "").to_pylist()
+
+
+def arrow_uri(path: str) -> str:
+    """A path as Arrow's file systems know it: Spark says s3a:// for S3."""
+    scheme, found, rest = path.partition("://")
+    return f"s3://{rest}" if found and scheme.lower() in ("s3a", "s3n") else path
+
+
+def open_store(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds `path`, and the path within it."""
+    return fs.FileSystem.from_uri(arrow_uri(path))

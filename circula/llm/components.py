@@ -8,18 +8,22 @@ from pyspark.sql import functions as F
 from circula.session import shared_dir
 
 
+# The smallest neighbours are checkpointed before they are joined: read from
+# files, both sides of the join come straight from a shuffle, and adaptive
+# execution can divide the links of a hub among tasks.
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every neighbour above a node to the node's smallest neighbour."""
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     both = both.select(F.col("high").alias("node"), F.col("low").alias("other"))
-    smallest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root"))
+    smallest = both.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("root")).checkpoint()
     return (both.where("other > node").join(smallest, "node")
             .select(F.col("other").alias("high"), F.col("root").alias("low")).distinct())
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link a node and its neighbours below it to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("root"))
+    smallest = links.groupBy("high").agg(F.min("low").alias("root")).checkpoint()
     moved = links.join(smallest, "high").where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low"))
     return moved.unionByName(smallest.withColumnRenamed("root", "low")).distinct()
 

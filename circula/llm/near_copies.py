@@ -36,6 +36,8 @@ ANCHOR_PIECE = 20_000
 # One fingerprint in so many is counted to find crowded anchors. The count
 # only decides how comparisons are spread over tasks, never which are made.
 CROWD_SAMPLE = 64
+# Digests of 32 bytes that are broadcast at most, about 10 MB.
+BROADCAST_KEYS = 200_000
 
 
 def simhash(texts: list[bytes], shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
@@ -216,17 +218,31 @@ def without_near_copies(docs: DataFrame) -> DataFrame:
 
     Rows are told apart by doc_id and text together, so different texts with
     the same doc_id both stay. A row without a doc_id is kept only if no row of
-    its group has one. NULL texts count as empty.
+    its group has one. NULL texts count as empty. Of rows with equal doc_id and
+    text the first by its other columns, as JSON, stays.
+
+    Which rows go is decided on digests. If few go, their digests are sent to
+    the texts, else rows and digests are shuffled to meet; only rows whose
+    doc_id and text repeat are grouped whole.
     """
     shared_dir(docs.sparkSession)
     doc_id = F.col("doc_id").cast("long")
     key = F.unhex(F.sha2(F.concat(F.coalesce(doc_id.cast("string"), F.lit("")), F.lit(":"), F.coalesce("text", F.lit(""))), 256))
     rows = docs.select(F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), key.alias("key")).alias("doc_id"), "text")
-    first = fingerprints(rows).groupBy("fingerprint").agg(F.min("doc_id").alias("row")).checkpoint()
+    prints = (fingerprints(rows).groupBy(F.col("doc_id").alias("row"), "fingerprint").agg(F.count("*").alias("n")).checkpoint())
+    first = prints.groupBy("fingerprint").agg(F.min("row").alias("row")).checkpoint()
     groups = _linked(first.select("fingerprint", F.col("fingerprint").alias("first_doc")))
-    kept = first.join(groups, "fingerprint").groupBy("component_id").agg(F.min("row").alias("row")).select("row.key")
-    return (docs.select(F.struct("*").alias("row"), key.alias("key")).join(kept, "key", "left_semi")
-            .dropDuplicates(["key"]).select("row.*"))
+    kept = first.join(groups, "fingerprint").groupBy("component_id").agg(F.min("row").alias("row")).select("row.key", F.lit(True).alias("stays"))
+    fate = prints.select("row.key", "n").join(kept, "key", "left").where("stays is null or n > 1").checkpoint()
+
+    def small(keys: DataFrame) -> DataFrame:
+        return F.broadcast(keys) if few else keys
+
+    few = fate.count() <= BROADCAST_KEYS
+    keyed = docs.select(F.struct("*").alias("row"), key.alias("key"))
+    single = keyed.join(small(fate.select("key")), "key", "left_anti").select("row.*")
+    repeated = keyed.join(small(fate.where("stays").select("key")), "key", "left_semi").groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    return single.unionByName(repeated.select("row.*"))
 
 
 def group_near_copies(spark: SparkSession, location: str) -> DataFrame:

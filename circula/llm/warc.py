@@ -18,11 +18,10 @@ from typing import BinaryIO
 
 import pyarrow as pa
 import zstandard
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circula.llm.batches import text_slices
+from circula.llm.batches import open_store, text_slices
 from circula.session import run_dir, shared_dir
 from circula.sources.tables import table_path
 
@@ -204,7 +203,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     dictionary = train_dictionary([record(0, "http://example.com/", r[0].encode()) for r in sample])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, path = fs.FileSystem.from_uri(folder)
+        store, path = open_store(folder)
         store.create_dir(path)
         archive, name, records, done = None, "", 0, []
         for part in text_slices(batches, "payload"):
@@ -242,7 +241,7 @@ def read_archives(files: DataFrame, with_payload: bool = False) -> DataFrame:
     schema = RECORDS.append(pa.field("payload", pa.binary())) if with_payload else RECORDS
 
     def rows(file: str) -> Iterator[dict]:
-        store, path = fs.FileSystem.from_uri(file)
+        store, path = open_store(file)
         with store.open_input_stream(path) as source:
             try:
                 for data in frames(source):

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from circula.llm.components import _large_star
 from circula.llm.near_copies import MAX_DISTANCE, _at_anchors, near_copy_groups, simhash, without_near_copies
 
 
@@ -91,7 +92,9 @@ def test_odd_rows(spark):
     assert near_copy_groups(docs.limit(0)).collect() == []
 
 
-def test_one_row_stays_per_group_whatever_the_ids(spark, rows):
+@pytest.mark.parametrize("broadcast", [200_000, 0])
+def test_one_row_stays_per_group_whatever_the_ids(spark, rows, broadcast, monkeypatch):
+    monkeypatch.setattr("circula.llm.near_copies.BROADCAST_KEYS", broadcast)
     # Made-up ids: some name several texts, some are missing.
     mixed = [(None if i % 5 == 0 else i % 40, t) for i, (_, t) in enumerate(rows)] * 2
     group = {t: g for (_, t), (_, _, g) in zip(rows, sorted(plain_groups(rows), key=lambda r: [d for d, _ in rows].index(r[0])))}
@@ -107,3 +110,30 @@ def test_simhash_is_the_majority_of_shingle_hashes():
     texts = ["a b c d e", "Straße GROSS é", "", "x"]
     assert simhash([t.encode() for t in texts]).tolist() == [plain_simhash(t) for t in texts]
     assert simhash([]).dtype == np.uint64
+
+
+def test_repeated_rows_are_settled_by_their_other_columns(spark):
+    text = "one two three four"
+    made = [(1, text, "b"), (1, text, "a"), (1, text, None), (2, text, "0"), (5, "something else altogether", "z"), (5, "something else altogether", "z")]
+    for order in (made, made[::-1]):
+        docs = spark.createDataFrame(order, "doc_id long, text string, source string").repartition(3)
+        assert sorted(map(tuple, without_near_copies(docs).select("doc_id", "source").collect())) == [(1, "a"), (5, "z")]
+
+
+def test_links_of_a_hub_are_divided(spark):
+    # Made-up links: one node that half of all links lead to.
+    links = spark.range(20_000).selectExpr("if(id % 2 = 0, id + 100000, id + 1) as high", "if(id % 2 = 0, 0, id) as low").checkpoint()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        hung = _large_star(links)
+        assert hung.count() > 0
+        counted = hung.groupBy().count()
+        counted.collect()
+        assert "skew=true" in counted._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

@@ -1,6 +1,7 @@
 """Personal data, pieces, archives and token files: brute force and exact round trips on made-up input."""
 
 import io
+import os
 import random
 import re
 import struct
@@ -10,9 +11,10 @@ import pytest
 import sentencepiece
 import zstandard
 
+from circula.llm.batches import arrow_uri
 from circula.llm.personal_data import KINDS, find_personal_data, find_spans, luhn, mask_personal_data, pattern_spans, trained_weights
 from circula.llm.pieces import Codec, decode_documents, default_model, encode_documents
-from circula.llm.token_files import document_lengths
+from circula.llm.token_files import count_document_tokens, document_lengths, encoding
 from circula.llm.warc import ArchiveWriter, frames, parse, read_archives, record, train_dictionary, write_archives
 
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -157,3 +159,18 @@ def test_token_counts_at_every_block_size(spark, tmp_path):
     for block in (7, 64, 10_000):
         got = document_lengths(spark, f"file://{tmp_path}", 999, block_tokens=block, read_tokens=50).collect()
         assert sorted((r.file[-5], r.document, r.n_tokens, r.complete) for r in got) == sorted(want)
+
+
+def test_tokens_of_every_document_are_counted(spark, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        coder = encoding(file.read())
+    rows = [(i, t) for i, t in enumerate(ODD * 3)] + [(None, "one two"), (2**60, None), (7, "again"), (7, "again")]
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    got = count_document_tokens(spark, str(tmp_path)).select("doc_id", "n_tokens").collect()
+    want = [(d, len(coder.encode_ordinary(t or ""))) for d, t in rows]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_s3_paths_are_named_as_arrow_knows_them():
+    assert [arrow_uri(p) for p in ("s3a://bucket/a b/c", "S3N://x/y", "s3://x", "hdfs://h:8020/a", "/tmp/a", "file:///a")] == [
+        "s3://bucket/a b/c", "s3://x/y", "s3://x", "hdfs://h:8020/a", "/tmp/a", "file:///a"]
