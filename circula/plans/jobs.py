@@ -15,7 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circula.operators import analysis, approx, dashboard, demand, integrity, late_returns, metrics, reports, rules
+from circula.operators import analysis, approx, dashboard, demand, durations, integrity, late_returns, metrics, reports, rules
 from circula.plans import maintain, publish
 from circula.schema import TABLES
 from circula.session import run_concurrently, run_dir
@@ -368,3 +368,9 @@ def reader_retention(spark: SparkSession, location: str) -> DataFrame:
 
 def loans_by_reader_join_check(spark: SparkSession, location: str) -> DataFrame:
     return maintain.loans_by_reader_join_check(read_lending(spark, location), run_dir(spark, "reader_check"))
+
+
+# --- durations and people ---------------------------------------------------
+
+def days_held_curve(spark: SparkSession, location: str) -> DataFrame:
+    return durations.days_held_curve(read_lending(spark, location))
