@@ -36,8 +36,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Segments of the field: digit groups they may join, and the training effort.
-MAX_GROUPS = 6
-EXAMPLES = 600
+MAX_GROUPS = 8
+EXAMPLES = 1500
 EPOCHS = 12
 SEED = 11
 
@@ -82,36 +82,43 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-AT = r"(?: ?[\[(] ?at ?[\])] ?| @ ?|@ )"
-DOT = r"(?: ?[\[(] ?dot ?[\])] ?|\.)"
-SPOKEN_EMAIL = re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}{AT}[\w-]{{1,63}}(?:{DOT}[\w-]{{1,63}}){{1,4}}", re.ASCII)
+AT = r"(?: ?[\[({] ?at ?[\])}] ?| @ ?|@ )"
+DOT = r"(?: ?[\[({] ?dot ?[\])}] ?| dot |\.)"
+HOST = r"[\w-]{1,63}"
+SPOKEN_EMAIL = re.compile(rf"(?<![\w.+-])[\w.+-]{{1,64}}(?:{AT}{HOST}(?:{DOT}{HOST}){{1,4}}| at {HOST}(?: dot {HOST}){{1,4}})", re.ASCII)
+GAP = re.compile(r"[ ()./-]{1,3}")
+MORE_BEFORE, MORE_AFTER = re.compile(r"[0-9][ ()./-]{1,2}\Z"), re.compile(r"[ ()./-]{1,2}[0-9]")
 GROUP = re.compile(r"[+(]{0,2}[0-9]+")
 
 
 def candidates(text: str, first: int = 0, last: int | None = None) -> list[tuple[int, int, str, tuple[str, ...]]]:
     """Segments of `text[first:last]` that may be personal data, with whole-segment features.
 
-    The features also look at the characters around the stretch.
+    The features also look at the characters around the stretch. A number has at
+    most `MAX_GROUPS` groups of digits, and a name or a part of a host 64 characters.
     """
     last = len(text) if last is None else last
     found = []
     for m in SPOKEN_EMAIL.finditer(text, first, last):
         top = re.split(r"[^A-Za-z0-9-]+", m[0].rstrip("])"))[-1]
-        features = ("bias", f"top={min(len(top), 5)}", f"top_letters={top.isalpha()}", f"bare_at={'@' in m[0]}")
+        features = ("bias", f"top={min(len(top), 5)}", f"top_letters={top.isalpha()}", f"bare_at={'@' in m[0]}", f"words={' at ' in m[0]}")
         found.append((*m.span(), "email", features))
     groups = [m.span() for m in GROUP.finditer(text, first, last)]
     for i, (start, _) in enumerate(groups):
         for j in range(i, min(i + MAX_GROUPS, len(groups))):
             end = groups[j][1]
             gaps = [text[groups[k][1]:groups[k + 1][0]] for k in range(i, j)]
-            if any(not re.fullmatch(r"[ ().-]{1,3}", g) for g in gaps):
+            if any(not GAP.fullmatch(g) for g in gaps):
                 break
             segment = text[start:end]
             digits = _digits(segment)
             whole = not (text[start - 1:start].isalnum() or text[end:end + 1].isalnum()) and text[start - 1:start] not in ("-", ".", "/", ",", ":")
-            shape = "-".join(str(len(_digits(text[a:b]))) for a, b in groups[i:j + 1])
+            sizes = [len(_digits(text[a:b])) for a, b in groups[i:j + 1]]
+            shape = "-".join(map(str, sizes))
+            more = bool(MORE_BEFORE.search(text, max(start - 4, 0), start) or MORE_AFTER.match(text, end))
             features = ("bias", f"whole={whole}", f"shape={shape}", f"sign={segment[0] if segment[0] in '+(' else ''}",
-                        f"gaps={''.join(sorted(set(''.join(gaps))))}", f"digits={len(digits)}", f"zero={digits[0] == '0'}")
+                        f"gaps={''.join(sorted(set(''.join(gaps))))}", f"digits={len(digits)}", f"zero={digits[:2] if digits[0] == '0' and digits[1:2] == '0' else digits[0] == '0'}",
+                        f"more={more}", f"groups={len(sizes)}", f"least={min(min(sizes[1:], default=9), 4)}", f"long={len(digits) > 8 and digits[0] == '0'}")
             if 7 <= len(digits) <= 15:
                 found.append((start, end, "phone", features))
             if 13 <= len(digits) <= 19:
@@ -177,23 +184,34 @@ def _examples(rnd: random.Random) -> Iterator[tuple[str, Span | None]]:
         body = d(form[:-1])
         return next(body + c for c in "0123456789" if luhn(_digits(body + c)))
 
+    def phone() -> str:
+        """An area code and a few groups, as written in many countries."""
+        mark = rnd.choice(" -.")
+        head = rnd.choice(["0D", "0dd", "0ddd", "(0dd)", "(0ddd)", "00DD ddd", "00DD Dd", "+DD (0)dd"])
+        if head == "0D":
+            return d(mark.join([head, "dd", "dd", "dd", "dd"]))
+        if rnd.random() < 0.15:
+            return d(f"0ddd/{rnd.choice(['dddddd', 'ddddddd', 'ddddd'])}")
+        return d(mark.join([head, *rnd.choice([["ddd", "dddd"], ["ddd", "ddd"], ["ddd", "dd", "dd"], ["dd", "dd", "dd", "dd"], ["ddddddd"], ["dddd", "ddd"]])]))
+
     phones = ["(Ddd) ddd-dddd", "(0dd) ddd-dddd", "Ddd-ddd-dddd", "Ddd.ddd.dddd", "0dd dddd dddd", "0ddd dddddd", "00DD ddd ddddddd", "1-Ddd-ddd-dddd",
               "+DD (0)dd ddd dddd", "+D ddd dddd"]
     cards = ["Dddd dddd dddd d", "Ddddddddddddd", "Dddd.dddd.dddd.dddd", "Dddd (dddd) dddd dddd"]
     other = ["20dd-0D-1d", "20dd-0D-1d 1d.dd.dd", "1d.0D.20dd", "0D.1d.20dd 1d.dd", "Dddddddd", "Ddddddddddd", "Ddddddddddddddd", "Dddddddddddddddd", "Dddd dddd dddd dddd",
-             "Ddd ddd ddd", "D ddd ddd.dd", "D.dd.ddd", "978-D-dd-dddddd-d", "ddddddd-dd", "D.d.d.d.d", "19dd-20dd", "Dd.ddddd, Dd.ddddd", "Ddd.ddd.ddd.ddd"]
+             "Ddd ddd ddd", "1d/0D/20dd", "0D/1d/20dd", "0D/1d/dd", "1d:dd 0D/0D/20dd", "Dd Dd Dd Dd Dd", "D D D D D D D D", "Dd/Dd/Dd/Dd", "20dd/dddd", "Dddd/Dddd", "00dddddd", "0.dddddddd",
+             "20dd 20dd 20dd", "0D 0D 20dd", "0D.0D.20dd - 1d.0D.20dd", "D ddd ddd.dd", "D.dd.ddd", "978-D-dd-dddddd-d", "ddddddd-dd", "D.d.d.d.d", "19dd-20dd", "Dd.ddddd, Dd.ddddd", "Ddd.ddd.ddd.ddd"]
     for k in range(EXAMPLES):
         before, after = rnd.choice(["", f"{word()} "]), rnd.choice(["", f" {word()}", ".", "!!", ", "])
         kind = ("phone", "card", "email", None, None, None)[k % 6]
         if kind == "phone":
-            value = d(rnd.choice(phones))
+            value = d(rnd.choice(phones)) if rnd.random() < 0.4 else phone()
         elif kind == "card":
             value = card(rnd.choice(cards))
         elif kind == "email":
-            at, dot = rnd.choice([(" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", "."), (" @ ", "."), ("(at)", ".")])
+            at, dot = rnd.choice([(" (at) ", " (dot) "), ("[at]", "[dot]"), (" [at] ", "."), (" @ ", "."), ("(at)", "."), (" at ", " dot ")])
             value = f"{word()}{at}{word()}{dot}{rnd.choice(['org', 'com', 'net', 'de', 'info'])}"
         else:
-            value = rnd.choice([d(rnd.choice(other)), f"{word()} @ {d('Dd.dd')}", f"{word()}{d('ddddddddd')}{word()}"])
+            value = rnd.choice([d(rnd.choice(other)), f"{word()} @ {d('Dd.dd')}", f"{word()} at {word()}.{word()}", f"{word()} {word()} dot {word()}", f"{word()}{d('ddddddddd')}{word()}"])
             if luhn(_digits(value)) and len(_digits(value)) > 12:
                 continue
         yield before + value + after, (len(before), len(before) + len(value), kind) if kind else None
@@ -220,7 +238,7 @@ def trained_weights() -> dict[tuple[str, str], float]:
     return weights
 
 
-PLACES = re.compile(r"[0-9+(][0-9 ().+-]{5,}[0-9]|[\[(] ?at ?[\])]|@")
+PLACES = re.compile(r"[0-9+(][0-9 ()./+-]{5,}[0-9]|[\[({] ?at ?[\])}]| dot |@")
 AROUND = 140  # characters kept on either side of a spoken "at": a name and its host fit
 
 

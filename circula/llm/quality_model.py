@@ -109,7 +109,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAIN_ROWS) -> Dis
             rows = pa.array([statistics(t) for t in utf8(part["text"])], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([part["doc_id"], rows, part["quality"].cast(pa.int32())], ["doc_id", "x", "quality"])
 
-    rows = sorted(texts.mapInArrow(run, "doc_id long, x array<double>, quality int").collect())
+    found = texts.mapInArrow(run, "doc_id long, x array<double>, quality int")
+    rows = sorted(found.groupBy("doc_id").agg(F.min("x").alias("x"), F.min("quality").alias("quality")).collect())  # one per label, if ids repeat
     x = np.array([r.x for r in rows]).reshape(-1, STATISTICS)
     return fit(x, np.array([r.quality for r in rows], int))
 

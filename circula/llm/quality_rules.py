@@ -7,6 +7,7 @@ it rejects are measured on a sample, and rules run by rejections per cost.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Mapping, Sequence
 
@@ -21,10 +22,11 @@ WINDOW = 3
 MIN_WORDS = 50
 SYMBOLS = "#*$%&|<>"
 
-# The sample on which costs and rejections are measured: so many rows, of texts
-# up to so many bytes, so that it takes at most 64 MB.
+# The sample on which costs and rejections are measured: about so many rows from
+# all over the table, of texts up to so many bytes, so that it takes some 64 MB at most.
 SAMPLE_ROWS = 2_000
 SAMPLE_TEXT_BYTES = 32 * 1024
+TIMED_COPIES, TIMED_RUNS = 5, 3
 
 
 def _without_spaces(text: Column) -> Column:
@@ -93,21 +95,22 @@ def rules() -> dict[str, Column]:
 def cascade_order(sample: DataFrame, rejects: Mapping[str, Column]) -> list[str]:
     """Rule names by rejected rows per second of work on `sample`, the most first.
 
-    A run that reads the sample and tries no rule is timed too and taken off.
+    The sample is judged several times over in one run, so that the work
+    outweighs the start of a job, and the quickest of some runs counts. A run that tries
+    no rule is taken off. Costs are compared in powers of two: rules that cost
+    about the same are ordered by what they reject, and then by name.
     """
+    often = sample.withColumn("_again", F.explode(F.sequence(F.lit(1), F.lit(TIMED_COPIES))))
 
     def timed(condition: Column) -> tuple[float, int]:
         began = time.perf_counter()
-        hits = sample.agg(F.count_if(condition)).first()[0]
+        hits = often.agg(F.count_if(condition)).first()[0]
         return time.perf_counter() - began, hits
 
-    timed(F.col("n_words") < 0)
-    idle = timed(F.col("n_words") < 0)[0]
-    worth = {}
-    for name, condition in rejects.items():
-        seconds, hits = timed(condition)
-        worth[name] = hits / max(seconds - idle, 1e-3)
-    return sorted(rejects, key=lambda name: -worth[name])
+    runs = {name: [timed(c) for _ in range(TIMED_RUNS)] for name, c in {"": F.col("n_words") < 0, **rejects}.items()}
+    idle = min(runs.pop(""))[0]
+    cost = {name: round(math.log2(max(min(r)[0] - idle, 1e-2))) for name, r in runs.items()}
+    return sorted(rejects, key=lambda name: (-runs[name][0][1] / 2 ** cost[name], name))
 
 
 def first_rejection(rejects: Mapping[str, Column], order: Sequence[str]) -> Column:
@@ -130,9 +133,10 @@ def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     words = F.array_remove(F.split("text", f"[{SPACES}]+"), "")
     texts = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     rejects = rules()
-    short = texts.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES).select("text")
-    sample = docs.sparkSession.createDataFrame(short.take(sample_rows), "text string")  # reads few partitions
-    order = cascade_order(sample.withColumn("words", words).select("text", *counts).checkpoint(), rejects)
+    spread = texts.select("text").sample(min(1.0, sample_rows / max(docs.count(), 1)), seed=7)
+    sample = docs.sparkSession.createDataFrame(spread.where(F.octet_length("text") <= SAMPLE_TEXT_BYTES).collect(), "text string")
+    sample = sample.withColumn("words", words).select("text", *counts).where(~base_failed()).checkpoint()  # the rest never meets the rules
+    order = cascade_order(sample, rejects)
     counted = texts.withColumn("words", words).select("row", "text", *counts)
     failed = counted.withColumn("base_failed", base_failed())
     failed = failed.withColumn("rejected_by", F.when(F.col("base_failed"), F.lit("base")).otherwise(first_rejection(rejects, order)))

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from circula.llm.components import _large_star
 from circula.llm.near_copies import MAX_DISTANCE, _at_anchors, near_copy_groups, simhash, without_near_copies
+from circula.operators.components import _large_star
 
 
 def plain_simhash(text, k=3):

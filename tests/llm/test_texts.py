@@ -174,3 +174,22 @@ def test_tokens_of_every_document_are_counted(spark, tmp_path):
 def test_s3_paths_are_named_as_arrow_knows_them():
     assert [arrow_uri(p) for p in ("s3a://bucket/a b/c", "S3N://x/y", "s3://x", "hdfs://h:8020/a", "/tmp/a", "file:///a")] == [
         "s3://bucket/a b/c", "s3://x/y", "s3://x", "hdfs://h:8020/a", "/tmp/a", "file:///a"]
+
+
+# Written forms that the field's training examples do not have.
+KEPT_OUT = ["00DD dd dddd dddd", "(0dddd) dddddd", "0dddd-dddddd", "(Ddd)ddd-dddd", "00DD-ddd-ddddddd", "0dd/ddd dd dd", "0D dd dd dd dd", "0dd/dddddd"]
+
+
+def test_other_written_forms_are_found_whole():
+    # Made-up numbers and addresses.
+    rnd, weights = random.Random(31), trained_weights()
+    digits = lambda form: "".join(str(rnd.randrange(10)) if c == "d" else str(rnd.randrange(1, 10)) if c == "D" else c for c in form)
+    values = [digits(form) for form in KEPT_OUT for _ in range(40)] + ["ann at site dot org", "jo_b {at} mail {dot} site {dot} com"] * 20
+    whole = 0
+    for value in values:
+        found = [(a, b) for a, b, _ in find_spans(f"so {value} it is", weights)[1]]
+        whole += found == [(3, 3 + len(value))]
+        assert not found or found == [(3, 3 + len(value))], value  # never masked in part
+    assert whole >= 0.9 * len(values)
+    for text in ("on 12/05/2024 at noon", "2024-08-06 12:30", "pp. 101-150, 20 30 40 50", "look at example.com", "at 3.14159265", "978-3-16-148410-0", "1 234 567.00"):
+        assert find_spans(text, weights)[1] == []
