@@ -76,8 +76,7 @@ def row_counts(lib: Lending) -> DataFrame:
 
 def read_lending_tables(spark: SparkSession, location: str) -> DataFrame:
     """Read all seven tables with their declared schemas; table_name, row_count."""
-    for t in TABLES:
-        verify_schema(spark, location, t)
+    run_concurrently([partial(verify_schema, spark, location, t) for t in TABLES])
     return row_counts(Lending(**{t: read_table(spark, location, t) for t in TABLES}))
 
 
