@@ -15,8 +15,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from circula.operators import analysis, approx, dashboard, demand, durations, integrity, late_returns, metrics, reports, rules
-from circula.plans import maintain, publish
+from circula.operators import analysis, approx, dashboard, demand, durations, forecast, integrity, late_returns, metrics, reports, rules
+from circula.plans import cleaning, maintain, publish
 from circula.schema import TABLES
 from circula.session import run_concurrently, run_dir
 from circula.sources.tables import read_lending, read_table, table_path
@@ -374,3 +374,19 @@ def loans_by_reader_join_check(spark: SparkSession, location: str) -> DataFrame:
 
 def days_held_curve(spark: SparkSession, location: str) -> DataFrame:
     return durations.days_held_curve(read_lending(spark, location))
+
+
+# --- forecasts and corrected copies ------------------------------------------
+
+def forecast_monthly_loans_by_genre(spark: SparkSession, location: str) -> DataFrame:
+    return forecast.forecast_monthly_loans_by_genre(read_lending(spark, location))
+
+
+def remove_rekeyed_loans(spark: SparkSession, location: str) -> DataFrame:
+    """Writes loans and fines without the loans entered twice; returns these with their originals."""
+    return cleaning.remove_rekeyed_loans(read_lending(spark, location), run_dir(spark, "rekeyed"))
+
+
+def merge_catalogue_names(spark: SparkSession, location: str) -> DataFrame:
+    """Writes genres, publishers and books with one entry per name; returns what became of each entry."""
+    return cleaning.merge_catalogue_names(read_lending(spark, location), run_dir(spark, "catalogue"))
