@@ -107,3 +107,34 @@ f AS (SELECT DISTINCT * FROM fines WHERE loan_id IN (SELECT loan_id FROM l))
 SELECT (SELECT count(*) FROM l)::BIGINT AS total_loans,
        coalesce((SELECT sum(amount) FROM f WHERE paid = false), 0)::DECIMAL(18,2) AS unpaid_amount
 """
+
+
+def kpis_by_genre(lib: Lending) -> DataFrame:
+    """genre_id, total_loans and unpaid_amount of each genre that has books.
+
+    A book has one genre, so the cards of any choice of genres are sums over these
+    few rows (`kpis_of_genres`): store them once, and the slicer reads no loans.
+    """
+    owed = lib.distinct("fines", "loan_id", "amount", "paid").groupBy("loan_id").agg(F.sum(_unpaid()).alias("unpaid"))
+    per_book = (lib.distinct("loans", "book_id").join(owed, "loan_id", "left")
+                .groupBy("book_id").agg(F.count("*").alias("loans"), F.sum("unpaid").alias("unpaid")))
+    return (lib.distinct("books", "genre_id").where("genre_id IS NOT NULL").join(per_book, "book_id", "left").groupBy("genre_id")
+            .agg(F.coalesce(F.sum("loans"), F.lit(0)).cast("long").alias("total_loans"),
+                 F.coalesce(F.sum("unpaid"), zero_money()).cast("decimal(18,2)").alias("unpaid_amount")))
+
+
+KPIS_BY_GENRE_SQL = """
+WITH b AS (SELECT DISTINCT * FROM books WHERE genre_id IS NOT NULL), l AS (SELECT DISTINCT * FROM loans), f AS (SELECT DISTINCT * FROM fines),
+lent AS (SELECT genre_id, count(*) AS n FROM l JOIN b USING (book_id) GROUP BY 1),
+owed AS (SELECT genre_id, sum(amount) AS s FROM f JOIN l USING (loan_id) JOIN b USING (book_id) WHERE NOT paid GROUP BY 1)
+SELECT genre_id, coalesce(n, 0)::BIGINT AS total_loans, coalesce(s, 0)::DECIMAL(18,2) AS unpaid_amount
+FROM (SELECT DISTINCT genre_id FROM b) LEFT JOIN lent USING (genre_id) LEFT JOIN owed USING (genre_id)
+"""
+
+
+def kpis_of_genres(by_genre: DataFrame, genre_table: DataFrame, genres: Sequence[str]) -> DataFrame:
+    """The headline cards of the chosen genre names, from the stored figures of each genre."""
+    chosen = genre_table.where(F.col("genre_name").isin(list(genres))).select("genre_id").distinct()
+    return by_genre.join(chosen, "genre_id", "left_semi").agg(
+        F.coalesce(F.sum("total_loans"), F.lit(0)).cast("long").alias("total_loans"),
+        F.coalesce(F.sum("unpaid_amount"), zero_money()).cast("decimal(18,2)").alias("unpaid_amount"))

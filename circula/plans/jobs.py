@@ -113,6 +113,10 @@ def genre_filtered_kpis(spark: SparkSession, location: str) -> DataFrame:
     return dashboard.genre_filtered_kpis(read_lending(spark, location))
 
 
+def kpis_by_genre(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.kpis_by_genre(read_lending(spark, location))
+
+
 # --- lending rules and wide tables -----------------------------------------
 
 def derive_due_dates(spark: SparkSession, location: str) -> DataFrame:
