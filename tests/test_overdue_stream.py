@@ -41,3 +41,8 @@ def by_hand(today):
 def test_marked_once_when_the_day_comes(spark, tmp_path, stops, copies):
     stops = [day(n) for n in stops]
     assert marked_after(spark, tmp_path, stops, copies) == [by_hand(s) for s in stops]
+
+
+def test_no_state_is_kept_for_each_loan(spark, tmp_path):
+    assert marked_after(spark, tmp_path, [day(8)]) == [by_hand(day(8))]
+    assert (tmp_path / "out").is_dir() and not list(tmp_path.glob("out/checkpoints/*/state/*"))
