@@ -8,6 +8,7 @@ Each job keeps exact results however far apart copies of a row arrive:
   The state holds one key per distinct row; with the RocksDB state store it
   lives on executor disks, partitioned by key, and is checkpointed to the
   shared folder, so it scales out with the cluster instead of with memory.
+  The dashboard's cards keep the rows in files instead and need no state store.
 * No watermark drops late rows: a loan keyed weeks after its loan date still
   counts in its own month.
 * Restarts are exactly-once. File sinks commit through their own log; sinks
@@ -162,27 +163,40 @@ def run_dedupe_loans(loans: DataFrame, sink: str, checkpoint: str) -> DataFrame:
 
 # --- dashboard cards -------------------------------------------------------
 
-def dashboard_stream(loans: DataFrame, fines: DataFrame) -> DataFrame:
-    """Total distinct loans and unpaid amount of distinct fines, from two streams."""
-    events = loans.select(
-        F.lit("loan").alias("kind"), F.col("loan_id").alias("id"),
-        F.lit(None).cast("decimal(10,2)").alias("amount"), F.lit(None).cast("boolean").alias("paid"),
-    ).unionByName(
-        fines.select(F.lit("fine").alias("kind"), F.col("fine_id").alias("id"), "amount", "paid")
-    )
-    return events.dropDuplicates(["kind", "id"]).groupBy().agg(
-        F.count_if(F.col("kind") == "loan").alias("total_loans"),
-        F.sum(F.when((F.col("kind") == "fine") & (F.col("paid") == F.lit(False)), F.col("amount")))
-        .alias("unpaid_amount"),
-    )
+def _store_first_arrivals(batch: DataFrame, rows_dir: str, epoch_id: int, key: list[str]) -> DataFrame:
+    """Store the rows of a batch whose key no earlier epoch has brought; returns all rows stored so far.
+
+    The keys that have come lie in files and are joined, so no task has to hold
+    them in memory. An epoch has a folder of its own, which a replay overwrites.
+    """
+    spark, own = batch.sparkSession, f"epoch={epoch_id:012d}"
+    earlier = [f"{rows_dir}/{d}" for d in storage.list_dirs(spark, rows_dir) if d.startswith("epoch=") and d < own]
+    new, read = batch.dropDuplicates(key), spark.read.schema(batch.schema)
+    if earlier:
+        seen = read.parquet(*earlier).select(*(F.col(c).alias(f"_seen_{c}") for c in key))
+        new = new.join(seen, [F.col(c).eqNullSafe(F.col(f"_seen_{c}")) for c in key], "left_anti")
+    new.write.mode("overwrite").parquet(f"{rows_dir}/{own}")
+    return read.parquet(*earlier, f"{rows_dir}/{own}")
+
+
+def dashboard_events(loans: DataFrame, fines: DataFrame) -> DataFrame:
+    """Both streams as one: is_fine, id, and the amount of an unpaid fine."""
+    return loans.select(F.lit(False).alias("is_fine"), F.col("loan_id").alias("id"), F.lit(None).cast("decimal(10,2)").alias("unpaid")).unionByName(
+        fines.select(F.lit(True).alias("is_fine"), F.col("fine_id").alias("id"), F.when(F.col("paid") == F.lit(False), F.col("amount")).alias("unpaid")))
 
 
 def run_dashboard_kpis(loans: DataFrame, fines: DataFrame, sink: str, checkpoint: str) -> DataFrame:
-    """Keep both cards current in `sink`; returns total_loans, unpaid_amount."""
-    writer = (
-        dashboard_stream(loans, fines).writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint).foreachBatch(_epoch_writer(sink))
-    )
+    """Keep both cards current in `sink`; returns total_loans, unpaid_amount.
+
+    The distinct rows that have arrived are kept beside it, in `<sink>_rows`.
+    """
+    write = _epoch_writer(sink)
+
+    def update(batch: DataFrame, epoch_id: int) -> None:
+        rows = _store_first_arrivals(batch, f"{sink}_rows", epoch_id, ["is_fine", "id"])
+        write(rows.agg(F.count_if(~F.col("is_fine")).alias("total_loans"), F.sum("unpaid").alias("unpaid_amount")), epoch_id)
+
+    writer = dashboard_events(loans, fines).writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
     _run(writer)
     latest = _newest_epoch(loans.sparkSession, sink, "total_loans bigint, unpaid_amount decimal(38,2)")
     return latest.groupBy().agg(

@@ -69,3 +69,16 @@ def test_dashboard_kpis_from_two_streams(spark, tmp_path):
     got = S.run_dashboard_kpis(_stream(spark, src, "loans"), _stream(spark, src, "fines"),
                                f"{out}/sink", f"{out}/ck")
     assert got.collect() == dashboard.dashboard_kpis(lib).collect()
+
+
+def test_dashboard_kpis_go_on_after_a_stop_without_a_state_store(spark, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    run = lambda: S.run_dashboard_kpis(_stream(spark, src, "loans", 1), _stream(spark, src, "fines", 1), f"{out}/sink", f"{out}/ck").collect()
+    _arrivals(spark, "loans", src, 4, only=[0, 1])
+    _arrivals(spark, "fines", src, 4, only=[0])
+    want = dashboard.dashboard_kpis(read_lending(spark, data_dir("odd"))).collect()
+    assert run()[0].total_loans < want[0].total_loans
+    _arrivals(spark, "loans", src, 4, only=[0, 2, 3])  # the first file comes again
+    _arrivals(spark, "fines", src, 4, only=[1, 2, 3])
+    assert run() == want and run() == want
+    assert not os.path.exists(f"{out}/ck/state")  # memory does not grow with the loans that have arrived
