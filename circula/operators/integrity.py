@@ -30,7 +30,7 @@ from circula.schema import (
     UNIQUE,
     column_names,
 )
-from circula.sources.tables import Lending
+from circula.sources.tables import Lending, spread_by_key
 
 REPORT_COLUMNS = ("table_name", "rule", "column_name", "violations")
 
@@ -98,7 +98,7 @@ def check_unique_keys(lib: Lending) -> DataFrame:
 def orphan_values(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """fk, n: referenced values with no parent row, with the child rows holding them."""
     per_value = child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count("*").alias("n"))
-    keys = parent.select(F.col(pk).alias(fk)).distinct()
+    keys = spread_by_key(parent.select(F.col(pk).alias(fk)), fk).distinct()
     return per_value.join(keys, fk, "left_anti")
 
 
