@@ -9,7 +9,8 @@ number of cells, a larger sketch of both texts is tried.
 A stored fingerprint is a small sketch, the number of digests, and the least
 hash of the digests in each of some bins. Two stored fingerprints are enough
 to tell how alike their texts are: exactly if their sketches can be peeled,
-else by the share of bins that agree.
+else by the share of bins that agree. Where the texts are at hand, larger
+sketches take the place of that estimate.
 
 Long paragraphs are cut at places that depend on the text around them only, so
 an edit changes the pieces near it and no others.
@@ -173,11 +174,19 @@ def fingerprints(texts: list[np.ndarray]) -> list[str]:
     return [base64.b64encode(row.tobytes()).decode() for row in packed]
 
 
-def likeness(first: list[str], second: list[str]) -> np.ndarray:
-    """Shared paragraphs among all paragraphs of two texts, 0 to 1, from their fingerprints alone.
+def _shares(old: list[np.ndarray], changes: list[tuple[np.ndarray, np.ndarray]]) -> list[float]:
+    """Per pair of versions, the digests in both among all of their digests; 1 for two empty texts."""
+    shared = [len(a) - len(gone) for a, (gone, _) in zip(old, changes)]
+    return [n / (n + len(gone) + len(come)) if n or len(gone) or len(come) else 1.0 for n, (gone, come) in zip(shared, changes)]
 
-    Exact for texts that differ in a few paragraphs only; else an estimate with a
-    standard error of 0.06 at most. Two empty texts are alike.
+
+def likeness(first: list[str], second: list[str], texts: tuple[list[np.ndarray], list[np.ndarray]] | None = None) -> np.ndarray:
+    """Shared paragraphs among all paragraphs of two texts, 0 to 1, from their fingerprints.
+
+    Exact for texts that differ in a few paragraphs only. If more differ, larger
+    sketches of both texts give the exact share where `texts` has their digests;
+    from the fingerprints alone it is an estimate with a standard error of 0.06
+    at most. Two empty texts are alike.
     """
     a, b = (np.frombuffer(b"".join(map(base64.b64decode, side)), _FINGERPRINT) for side in (first, second))
     sketch = lambda side: Sketches(side["count"], side["keys"], side["checks"].astype(np.uint64))
@@ -186,6 +195,11 @@ def likeness(first: list[str], second: list[str]) -> np.ndarray:
     come = np.bincount(owner[signs < 0], minlength=len(a))
     shared = a["size"].astype(np.int64) - gone
     exact = np.where(shared + gone + come > 0, shared / np.maximum(shared + gone + come, 1), 1.0)
+    if texts:
+        left = np.flatnonzero(~done)
+        old, new = ([side[i] for i in left] for side in texts)
+        exact[left] = _shares(old, differences(old, new, CELLS * GROWTH))
+        return exact
     used = (a["least"] != 0xFFFF) | (b["least"] != 0xFFFF)
     estimate = (used & (a["least"] == b["least"])).sum(1) / np.maximum(used.sum(1), 1)
     return np.where(done, exact, estimate)
@@ -204,9 +218,7 @@ def compare_versions(pairs: DataFrame) -> DataFrame:
             old, new = (digests([(t or "").encode() for t in part[c].to_pylist()]) for c in ("old_text", "new_text"))
             found = differences(old, new)
             lists = [pa.array([d[side].view(np.int64) for d in found], pa.list_(pa.int64())) for side in (0, 1)]
-            shared = [len(a) - len(gone) for a, (gone, _) in zip(old, found)]
-            alike = [n / (n + len(gone) + len(come)) if n or len(gone) or len(come) else 1.0 for n, (gone, come) in zip(shared, found)]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], *lists, pa.array(alike)], ["doc_id", "removed", "added", "likeness"])
+            yield pa.RecordBatch.from_arrays([part["doc_id"], *lists, pa.array(_shares(old, found), pa.float64())], ["doc_id", "removed", "added", "likeness"])
 
     return pairs.select(F.col("doc_id").cast("long"), "old_text", "new_text").mapInArrow(
         run, "doc_id long, removed array<long>, added array<long>, likeness double")
@@ -245,8 +257,8 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
 
     In the edited version the last quarter of the characters is replaced by as
     many from the start of the next document by doc_id. Returns `doc_id`,
-    `n_chars`, `edited_sha256`, both fingerprints, and the likeness (0 to 1) to
-    the edited version and to the next document. NULL texts count as empty.
+    `n_chars`, `edited_sha256`, both fingerprints, and the exact likeness (0 to 1)
+    to the edited version and to the next document. NULL texts count as empty.
     """
 
     def rows(texts: list[str], ids: list[int | None]) -> pa.RecordBatch:
@@ -254,12 +266,13 @@ def fingerprint_versions(docs: DataFrame) -> DataFrame:
         for text, following in zip(texts, texts[1:]):
             changed = len(text) // 4
             edited.append((text[:len(text) - changed] + following[:changed]).encode())
-        known, new = fingerprints(digests([t.encode() for t in texts])), fingerprints(digests(edited))
+        found, changed_to = digests([t.encode() for t in texts]), digests(edited)
+        known, new = fingerprints(found), fingerprints(changed_to)
         old = known[:-1]
         return pa.RecordBatch.from_arrays(
             [pa.array(ids[:-1], pa.int64()), pa.array([len(t) for t in texts[:-1]], pa.int64()),
              pa.array([hashlib.sha256(t).hexdigest() for t in edited]), pa.array(old), pa.array(new),
-             pa.array(likeness(old, new)), pa.array(likeness(old, known[1:]))],
+             pa.array(likeness(old, new, (found[:-1], changed_to))), pa.array(likeness(old, known[1:], (found[:-1], found[1:])))],
             ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

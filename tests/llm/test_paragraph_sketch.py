@@ -100,7 +100,12 @@ def test_job_keeps_large_and_missing_ids_and_compares_stored_fingerprints(spark,
         want[doc] = len(own or ""), hashlib.sha256(((own or "")[:len(own or "") - changed] + (following or "")[:changed]).encode()).hexdigest()
     assert len(got) == len(rows) and {r.doc_id: (r.n_chars, r.edited_sha256) for r in got} == want
     by_id = {r.doc_id: r for r in got}
-    following = [by_id[b].fingerprint for (_, _), (b, _) in zip(ordered, ordered[1:] + ordered[:1])]
-    own = [by_id[a] for a, _ in ordered]
-    assert likeness([r.fingerprint for r in own], [r.edited_fingerprint for r in own]).tolist() == [r.near_edited for r in own]
-    assert likeness([r.fingerprint for r in own], following).tolist() == [r.near_next for r in own]
+    pieces = {doc: set(digests([(own or "").encode()])[0].tolist()) for doc, own in rows}
+    share = lambda a, b: len(a & b) / len(a | b) if a | b else 1.0
+    for (doc, own), (after, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        changed = len(own or "") // 4
+        edited = (own or "")[:len(own or "") - changed] + (following or "")[:changed]
+        row = by_id[doc]
+        assert row.edited_fingerprint == fingerprints(digests([edited.encode()]))[0]
+        assert row.near_edited == share(pieces[doc], set(digests([edited.encode()])[0].tolist()))
+        assert row.near_next == share(pieces[doc], pieces[after])
