@@ -128,11 +128,11 @@ class Sketches:
             if not len(pure):
                 break
             keys, signs, owner = rest.keys[pure], rest.count[pure], pure // cells
-            order = np.lexsort((keys, owner))  # a digest may be alone in several of its cells
+            order = np.lexsort((keys, owner))  # a digest may be alone in several cells, and a cell touched twice
             new = np.r_[True, np.diff(keys[order]) != 0] | np.r_[True, np.diff(owner[order]) != 0]
             keys, signs, owner = (x[order][new] for x in (keys, signs, owner))
             found.append((keys, signs, owner))
-            touched = np.unique(rest._add(keys, owner, -signs, cells))
+            touched = rest._add(keys, owner, -signs, cells)
         done = ~((rest.count != 0) | (rest.keys != 0)).reshape(texts, cells).any(axis=1)
         return *map(np.concatenate, zip(*found)), done
 
