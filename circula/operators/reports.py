@@ -306,10 +306,10 @@ def monthly_reader_rank(lib: Lending) -> DataFrame:
         rank_key().alias("rank_key"),
         (F.coalesce(F.sum("readers_at").over(above), F.lit(0)) + 1).cast("int").alias("rank_in_month"),
     )
-    # Most readers of a month share the smallest counts, so those (month, count)
-    # keys are hot: adaptive execution splits their partitions.
+    # The ranks are broadcast, so the readers stay where they are. A month with n
+    # loans has fewer than sqrt(2 * n) different counts, as these add up to n at most.
     return (
-        per.withColumn("rank_key", rank_key()).join(ranks, "rank_key")
+        per.withColumn("rank_key", rank_key()).join(F.broadcast(ranks), "rank_key")
         .select("reader_name", "loan_month", "loans_in_month", "rank_in_month")
         .orderBy("loan_month", "rank_in_month")
     )

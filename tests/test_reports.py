@@ -61,3 +61,9 @@ def test_mean_days_held_is_cut_not_rounded(spark):
         "date_add(date'2026-01-17', if(id = 0, -1, 0)) as return_date", "'returned' as status")
     lib = replace(clean_tables(spark), loans=loans)
     assert reports.avg_days_held(lib).first()[0] == 15
+
+
+def test_ranks_are_sent_to_the_readers_of_a_month(spark):
+    df = reports.monthly_reader_rank(read_lending(spark, data_dir("sf0.001")))
+    joins = [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "(rank_key#" in line]
+    assert joins and all("rightHint=(strategy=broadcast)" in line for line in joins)
