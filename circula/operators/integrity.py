@@ -7,9 +7,10 @@ a clean table shows explicit zeros.
 
 Cost: row-local rules (NULLs, lengths, status values, amounts) are one
 aggregate per table with one counter per column. Key rules aggregate the key
-column (partial aggregation map-side) and never join raw child rows: a
-foreign key is checked by counting child rows per referenced value first and
-anti-joining those per-value counts with the parent keys.
+column and never join raw child rows: a foreign key is checked by counting
+child rows per referenced value first and grouping those per-value counts with
+the parent keys. Keys of large tables are divided among tasks that each hold a
+bounded number of them.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from circula.schema import (
 )
 from circula.sources.tables import Lending, spread_by_key
 
+# References that few rows share: a loan has few fines. Counting them before they are divided among tasks saves nothing.
+HARDLY_REPEATED = ("loan_id",)
+
 REPORT_COLUMNS = ("table_name", "rule", "column_name", "violations")
 
 
@@ -77,15 +81,15 @@ def check_not_null(lib: Lending) -> DataFrame:
     return _union(frames)
 
 
+def repeated_values(df: DataFrame, column: str) -> DataFrame:
+    """column, n: non-NULL values that occur in two or more stored rows."""
+    values = spread_by_key(df.where(F.col(column).isNotNull()).select(column), column)
+    return values.groupBy(column).agg(F.count("*").alias("n")).where(F.col("n") >= 2)
+
+
 def check_unique(df: DataFrame, table: str, column: str) -> DataFrame:
     """Distinct non-NULL values of `column` that occur in two or more stored rows."""
-    repeated = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column)
-        .agg(F.count("*").alias("n"))
-        .where(F.col("n") >= 2)
-    )
-    return repeated.agg(F.count("*").alias(column)).transform(
+    return repeated_values(df, column).agg(F.count("*").alias(column)).transform(
         lambda counts: _rows(table, "unique", counts, [column])
     )
 
@@ -97,9 +101,16 @@ def check_unique_keys(lib: Lending) -> DataFrame:
 
 def orphan_values(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """fk, n: referenced values with no parent row, with the child rows holding them."""
-    per_value = child.where(F.col(fk).isNotNull()).groupBy(fk).agg(F.count("*").alias("n"))
-    keys = spread_by_key(parent.select(F.col(pk).alias(fk)), fk).distinct()
-    return per_value.join(keys, fk, "left_anti")
+    references = child.where(F.col(fk).isNotNull())
+    if fk in HARDLY_REPEATED:
+        per_value = references.select(fk, F.lit(1).cast("long").alias("n"))
+    else:
+        per_value = references.groupBy(fk).agg(F.count("*").alias("n"))
+    keys = parent.select(F.col(pk).alias(fk), F.lit(None).cast("long").alias("n"))
+    # Rows of references have a count, those of parents none.
+    return (spread_by_key(per_value.unionByName(keys), fk).groupBy(fk)
+            .agg(F.sum("n").alias("n"), F.count_if(F.col("n").isNull()).alias("parents"))
+            .where("parents = 0").select(fk, "n"))
 
 
 def check_foreign_key(child: DataFrame, fk: str, parent: DataFrame, pk: str, table: str) -> DataFrame:

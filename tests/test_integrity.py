@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from circula.operators import integrity
 from circula.operators.defaults import apply_defaults
 from circula.operators.ids import assign_ids
+from circula.sources import tables
 from circula.sources.tables import read_lending
 from tests.conftest import assert_same, data_dir, duck_for
 
@@ -81,3 +82,14 @@ def test_defaults_fill_only_absent_columns(spark):
     assert out[0].issued_date == dt.date(2026, 8, 5) and out[0].paid is None
     assert out[1].paid is True
     assert apply_defaults(batch.drop("paid"), "fines").collect()[0].paid is False
+
+
+def test_keys_of_large_tables_are_compared_in_bounded_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "KEYED_BYTES", 1000)
+    spark.range(20_000).select(F.col("id").alias("loan_id")).write.parquet(str(tmp_path / "loans"))
+    spark.range(10_000, 20_002).select(F.col("id").alias("loan_id")).write.parquet(str(tmp_path / "fines"))
+    loans, fines = (spark.read.parquet(str(tmp_path / t)) for t in ("loans", "fines"))
+    orphans = integrity.orphan_values(fines, "loan_id", loans, "loan_id")
+    assert sorted(tuple(r) for r in orphans.collect()) == [(20_000, 1), (20_001, 1)]
+    assert orphans.rdd.getNumPartitions() > 8
+    assert integrity.repeated_values(loans.union(fines), "loan_id").count() == 10_000
