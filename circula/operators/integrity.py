@@ -31,8 +31,11 @@ from circula.schema import (
     UNIQUE,
     column_names,
 )
+from circula.session import shared_dir
 from circula.sources.tables import Lending, spread_by_key
 
+# Faulty values that are broadcast at most, about 10 MB.
+BROADCAST_VALUES = 200_000
 # References that few rows share: a loan has few fines. Counting them before they are divided among tasks saves nothing.
 HARDLY_REPEATED = ("loan_id",)
 
@@ -190,30 +193,35 @@ def _tag(condition: Column, rule: str, column: str) -> Column:
     return F.when(condition, F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column_name")))
 
 
+def _flagged(values: DataFrame, column: str, flag: str) -> DataFrame:
+    """The values with a flag to join to rows, broadcast if they are few."""
+    found = values.select(column, F.lit(True).alias(flag)).checkpoint()
+    return F.broadcast(found) if found.count() <= BROADCAST_VALUES else found
+
+
 def tag_rows(lib: Lending, table: str) -> DataFrame:
     """Every stored row of a table with `tags`: the rules it breaks (empty if none).
 
     Key rules join the rows to per-value sets (repeated keys, orphan
     references), each built by an aggregate, so no raw row is matched against
-    another raw row.
+    another raw row. These sets are found when the function is called: few
+    values are sent to the rows, and only many are shuffled to meet them.
     """
     df = lib.table(table)
+    shared_dir(df.sparkSession)
     tags: list[Column] = [_tag(not_null_violation(c), "not_null", c) for c in REQUIRED[table]]
     for t, c in UNIQUE:
         if t != table:
             continue
         flag = f"_dup_{c}"
-        repeated = (
-            df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count("*").alias("n"))
-            .where(F.col("n") >= 2).select(c, F.lit(True).alias(flag))
-        )
+        repeated = _flagged(repeated_values(df, c), c, flag)
         df = df.join(repeated, c, "left")
         tags.append(_tag(F.coalesce(F.col(flag), F.lit(False)), "unique", c))
     for child, fk, parent, pk in FOREIGN_KEYS:
         if child != table:
             continue
         flag = f"_orphan_{fk}"
-        orphans = orphan_values(lib.table(child), fk, lib.table(parent), pk).select(fk, F.lit(True).alias(flag))
+        orphans = _flagged(orphan_values(lib.table(child), fk, lib.table(parent), pk), fk, flag)
         df = df.join(orphans, fk, "left")
         tags.append(_tag(F.coalesce(F.col(flag), F.lit(False)), "foreign_key", fk))
     if table == "loans":
@@ -250,8 +258,7 @@ def quarantine_invalid_rows(lib: Lending) -> DataFrame:
 def split_clean_and_quarantined(lib: Lending, table: str) -> DataFrame:
     """Rows of a table with `quality` = 'clean' or 'quarantine' and their tags.
 
-    Written partitioned by `quality`, every stored row lands in exactly one of
-    the two parts in a single pass.
+    Every stored row lands in exactly one of the two parts.
     """
     tagged = tag_rows(lib, table)
     return tagged.withColumn(

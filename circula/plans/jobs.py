@@ -245,7 +245,8 @@ def quarantine_invalid_rows(spark: SparkSession, location: str) -> DataFrame:
 
     def split(t: str) -> DataFrame:
         rows = integrity.split_clean_and_quarantined(lib, t)
-        rows.write.mode("overwrite").partitionBy("quality").parquet(f"{out}/{t}")
+        for part in ("clean", "quarantine"):  # one by one, as writing both at once sorts all rows
+            rows.where(F.col("quality") == part).drop("quality").write.mode("overwrite").parquet(f"{out}/{t}/quality={part}")
         stored = spark.read.schema(rows.schema).parquet(f"{out}/{t}")  # an empty table has no files to tell its columns
         return integrity.quarantine_tags(stored.where("quality = 'quarantine'"), t)
 

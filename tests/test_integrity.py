@@ -93,3 +93,8 @@ def test_keys_of_large_tables_are_compared_in_bounded_parts(spark, tmp_path, mon
     assert sorted(tuple(r) for r in orphans.collect()) == [(20_000, 1), (20_001, 1)]
     assert orphans.rdd.getNumPartitions() > 8
     assert integrity.repeated_values(loans.union(fines), "loan_id").count() == 10_000
+
+
+def test_rows_are_not_shuffled_to_meet_few_faulty_values(spark):
+    rows = integrity.tag_rows(read_lending(spark, data_dir("odd")), "loans")
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
