@@ -12,7 +12,7 @@ from circula.operators.defaults import apply_defaults
 from circula.operators.ids import assign_ids
 from circula.sources import tables
 from circula.sources.tables import read_lending
-from tests.conftest import assert_same, data_dir, duck_for
+from tests.conftest import assert_same, clean_tables, data_dir, duck_for
 
 CASES = [
     ("check_not_null", integrity.check_not_null, integrity.CHECK_NOT_NULL_SQL),
@@ -96,5 +96,6 @@ def test_keys_of_large_tables_are_compared_in_bounded_parts(spark, tmp_path, mon
 
 
 def test_rows_are_not_shuffled_to_meet_few_faulty_values(spark):
-    rows = integrity.tag_rows(read_lending(spark, data_dir("odd")), "loans")
+    rows = integrity.tag_rows(clean_tables(spark), "loans")
+    assert rows.where(F.size("tags") == 0).count() == 2
     assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
